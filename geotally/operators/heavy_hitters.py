@@ -1,0 +1,55 @@
+"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
+
+Each partition keeps at most ``capacity`` counters. A batch of items is
+counted, added to the counters and, when more than ``capacity`` remain, the
+(capacity+1)-th largest counter is subtracted from all of them and
+non-positive ones are dropped. Every subtraction removes at least
+``capacity + 1`` times its size from the total, so a partition of n items
+undercounts any item by at most ``n / (capacity + 1)``. Summing the
+partition summaries (a hash aggregate over at most ``capacity`` rows per
+partition) keeps the bound at ``T / (capacity + 1)`` for T items in all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            items = batch["item"]
+            total += len(items)
+            counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame(
+            {
+                "item": pd.Series(list(counters.index) + [None], dtype="object"),
+                "count": pd.Series(list(counters.values) + [total], dtype="int64"),
+            }
+        )
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """Summarise ``column`` into ``(item, count)`` lower bounds and the item total.
+
+    Returns the merged summary (``count`` is at most ``T/(capacity+1)`` below
+    the exact count) and a one-row frame with ``total``, the number of items.
+    """
+    summaries = df.select(F.col(column).alias("item")).mapInPandas(
+        _summarise(capacity), "item string, count long"
+    )
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    items = merged.where(F.col("item").isNotNull())
+    total = merged.where(F.col("item").isNull()).select(F.col("count").alias("total"))
+    return items, total
