@@ -17,6 +17,7 @@ from geotally.sources.tables import (
     stop_word_list,
 )
 from geotally.sources.text_files import number_lines, read_numbered_lines, read_query_file, read_stop_word_file
+from geotally.sources.tsv import read_tweet_lines, read_tweets_tsv
 
 __all__ = [
     "earliest_deliveries",
@@ -33,6 +34,8 @@ __all__ = [
     "read_stop_word_file",
     "read_stop_words",
     "read_table",
+    "read_tweet_lines",
+    "read_tweets_tsv",
     "split_feed_lines",
     "stop_word_list",
 ]

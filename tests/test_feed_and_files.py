@@ -161,3 +161,26 @@ def test_prediction_export_round_trip(spark, tmp_path):
     assert sorted((r.query_id, r.place_name, round(r.score, 9)) for r in back.collect()) == [
         (0, "A", 0.25), (0, "B", 0.25), (2, "A", 0.25)
     ]
+
+
+def test_tweet_tsv_files_round_trip(spark, tmp_path):
+    from geotally.schema import TWEET_FIELDS
+    from geotally.sources.tsv import read_tweets_tsv
+
+    tweets = fixtures.tweets(spark).dropDuplicates(["tweet_id"]).select(*TWEET_FIELDS)
+    path = str(tmp_path / "tweets")
+    write_tsv(tweets, path, order_by=["utc_time", "place_name"])
+    back = read_tweets_tsv(spark, path).drop("file_name", "line_no")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, tweets.collect()))
+    raw = read_tweets_tsv(spark, path, raw=True).orderBy("line_no").first()
+    assert raw.utc_time == "1704067200000" and raw.line_no == 0
+
+
+def test_tweet_tsv_numbers_lines_per_file(spark, tmp_path):
+    from geotally.sources.tsv import read_tweet_lines
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.tsv").write_text("x\ny\n")
+    (tmp_path / "in" / "b.tsv").write_text("z\n")
+    rows = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in read_tweet_lines(spark, str(tmp_path / "in")).collect())
+    assert rows == [("a.tsv", 0, "x"), ("a.tsv", 1, "y"), ("b.tsv", 0, "z")]
