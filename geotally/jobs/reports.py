@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geotally.operators.sampling import bernoulli_sample as _bernoulli
 from geotally.operators.sampling import hash_sample
 from geotally.plans import activity, places, quality, summary, words
-from geotally.sources.tables import read_feed_lines, read_geo_tweets, read_stop_words, stop_word_list
+from geotally.sources.tables import read_feed_lines, read_geo_tweets, read_stop_words, read_tweets_for_text, stop_word_list
 
 
 def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +187,8 @@ def stop_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.approx_top_words(_tweets(spark, tables_dir), _stop(spark, tables_dir))
+    # The per-partition summaries run in Python; spread a small scan first.
+    return words.approx_top_words(read_tweets_for_text(spark, tables_dir), _stop(spark, tables_dir))
 
 
 def stop_word_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

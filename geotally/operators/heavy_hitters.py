@@ -22,34 +22,27 @@ from pyspark.sql import functions as F
 def _summarise(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
             items = batch["item"]
-            total += len(items)
             counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
         yield pd.DataFrame(
-            {
-                "item": pd.Series(list(counters.index) + [None], dtype="object"),
-                "count": pd.Series(list(counters.values) + [total], dtype="int64"),
-            }
+            {"item": pd.Series(list(counters.index), dtype="object"), "count": pd.Series(counters.values, dtype="int64")}
         )
 
     return run
 
 
-def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[DataFrame, DataFrame]:
-    """Summarise ``column`` into ``(item, count)`` lower bounds and the item total.
+def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """Summarise ``column`` into ``(item, count)`` rows whose counts are lower bounds.
 
-    Returns the merged summary (``count`` is at most ``T/(capacity+1)`` below
-    the exact count) and a one-row frame with ``total``, the number of items.
+    A count is at most ``T / (capacity + 1)`` below the exact count of the
+    item, for T non-null values in all; items outside every partition's
+    summary are absent.
     """
-    summaries = df.select(F.col(column).alias("item")).mapInPandas(
+    summaries = df.select(F.col(column).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
         _summarise(capacity), "item string, count long"
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    items = merged.where(F.col("item").isNotNull())
-    total = merged.where(F.col("item").isNull()).select(F.col("count").alias("total"))
-    return items, total
+    return summaries.groupBy("item").agg(F.sum("count").alias("count"))

@@ -154,9 +154,10 @@ def approx_top_words(
     most ``ceil(1 / error)`` counters (see :mod:`geotally.operators.heavy_hitters`).
     """
     rows = with_blank_strings(tweets).where(F.col("country_code") == country_code)
-    capacity = int(round(1 / error))
-    items, total = frequent_items(report_tokens(rows, stop_words, min_chars), "word", capacity)
-    threshold = total.select(F.first("total")).scalar() * F.lit(support - error)
-    return items.where(F.col("count") >= threshold).select(
+    kept = report_tokens(rows, stop_words, min_chars)
+    items = frequent_items(kept, "word", capacity=int(round(1 / error)))
+    # T, the kept occurrences, as a scalar subquery counted on the JVM side.
+    total = kept.agg(F.count(F.lit(1))).scalar()
+    return items.where(F.col("count") >= total * F.lit(support - error)).select(
         F.col("item").alias("word"), F.col("count").alias("word_count")
     )

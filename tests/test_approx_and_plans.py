@@ -31,9 +31,8 @@ def test_approx_top_words_with_tiny_capacity(spark):
     from geotally.operators.heavy_hitters import frequent_items
 
     items = spark.createDataFrame([(f"w{i % 50}",) for i in range(5000)] + [("hot",)] * 3000, "word string")
-    merged, total = frequent_items(items.repartition(4), "word", 20)
-    t = total.agg(F.sum("total")).first()[0]
-    assert t == 8000
+    merged = frequent_items(items.repartition(4), "word", 20)
+    t = 8000
     got = {r.item: r["count"] for r in merged.collect()}
     assert 3000 - t / 21 <= got["hot"] <= 3000
 
