@@ -15,22 +15,34 @@ from geotally.functions.text import word_set
 from geotally.operators.cleaning import one_row_per_key, with_blank_strings
 from geotally.operators.heavy_hitters import frequent_items
 from geotally.operators.ranking import busiest_first, count_by, top_k, top_k_per_group
-from geotally.operators.tokens import explode_tokens, explode_word_sets, report_tokens, without_stop_words
+from geotally.operators.tokens import explode_tokens, explode_word_sets, min_length, report_tokens, without_stop_words
 from geotally.plans.places import us_cities
 
 
+def counted_words(
+    rows: DataFrame, stop_words: DataFrame, min_chars: int, keys: tuple[str, ...] = (), text: str = "tweet_text"
+) -> DataFrame:
+    """Occurrences per ``(keys.., word)`` of tokens of at least ``min_chars``
+    code points that are not stop words.
+
+    Tokens are counted first (combined map-side) and the stop list meets
+    the aggregated words, not every occurrence.
+    """
+    tokens_df = min_length(explode_tokens(rows, text, keep=list(keys)), min_chars)
+    counts = without_stop_words(count_by(tokens_df, [*keys, "word"], "word_count"), stop_words)
+    return counts.select(*keys, "word", "word_count")
+
+
 def word_frequencies(tweets: DataFrame, stop_words: DataFrame, country_code: str = "US", min_chars: int = 2) -> DataFrame:
     """Word occurrences in one country's tweets (any place type), busiest first.
 
     Tokens shorter than ``min_chars`` code points and stop words are dropped.
     """
     rows = with_blank_strings(tweets).where(F.col("country_code") == country_code)
-    counts = count_by(report_tokens(rows, stop_words, min_chars), ["word"], "word_count")
-    return busiest_first(counts, "word_count", "word")
+    return busiest_first(counted_words(rows, stop_words, min_chars), "word_count", "word")
 
 
-def _top_words(tokens_df: DataFrame, group: str, k: int) -> DataFrame:
-    counts = count_by(tokens_df, [group, "word"], "word_count")
+def _top_words(counts: DataFrame, group: str, k: int) -> DataFrame:
     ranked = top_k_per_group(counts, [group], k, [F.col("word_count").desc(), F.col("word").asc()], "word_rank")
     return ranked.select(group, "word_rank", "word", "word_count")
 
@@ -47,7 +59,7 @@ def top_words_per_city(
     t = with_blank_strings(tweets)
     chosen = top_k(count_by(us_cities(t), ["place_name"]), cities, "tweet_count", "place_name", "city_rank")
     rows = t.join(F.broadcast(chosen.select("place_name")), "place_name", "left_semi")
-    return _top_words(report_tokens(rows, stop_words, min_chars, keep=["place_name"]), "place_name", words)
+    return _top_words(counted_words(rows, stop_words, min_chars, ("place_name",)), "place_name", words)
 
 
 def top_words_nested(
@@ -65,20 +77,19 @@ def top_words_nested(
 
 def top_words_per_country(tweets: DataFrame, stop_words: DataFrame, words: int = 10, min_chars: int = 3) -> DataFrame:
     """The ``words`` commonest words of every country name."""
-    tokens_df = report_tokens(with_blank_strings(tweets), stop_words, min_chars, keep=["country_name"])
-    return _top_words(tokens_df, "country_name", words)
+    counts = counted_words(with_blank_strings(tweets), stop_words, min_chars, ("country_name",))
+    return _top_words(counts, "country_name", words)
 
 
 def top_words_per_language(tweets: DataFrame, stop_words: DataFrame, words: int = 10, min_chars: int = 3) -> DataFrame:
     """The ``words`` commonest words of every language code."""
-    tokens_df = report_tokens(with_blank_strings(tweets), stop_words, min_chars, keep=["language"])
-    return _top_words(tokens_df, "language", words)
+    counts = counted_words(with_blank_strings(tweets), stop_words, min_chars, ("language",))
+    return _top_words(counts, "language", words)
 
 
 def place_word_occurrences(tweets: DataFrame, stop_words: DataFrame, min_chars: int = 3) -> DataFrame:
     """Occurrences of every word in every place name (all places)."""
-    tokens_df = report_tokens(with_blank_strings(tweets), stop_words, min_chars, keep=["place_name"])
-    return count_by(tokens_df, ["place_name", "word"], "word_count")
+    return counted_words(with_blank_strings(tweets), stop_words, min_chars, ("place_name",))
 
 
 def tweet_tokens(tweets: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from geotally.functions.text import char_count, piece_count
 from geotally.functions.time import local_hour
 from geotally.operators import naive_bayes as nb
 from geotally.operators.ranking import top_k
-from geotally.operators.tokens import report_tokens
+from geotally.plans.words import counted_words
 from geotally.plans.feed import _committed, load_deliveries, loaded_files, pending_deliveries
 from geotally.schema import FEED_LINE_SCHEMA
 
@@ -72,8 +72,7 @@ def city_counts(tweets: DataFrame, country_code: str = "US", place_type: str = "
 
 def word_counts(stop_words: DataFrame, country_code: str = "US", min_chars: int = 2) -> Delta:
     def build(tweets: DataFrame) -> DataFrame:
-        rows = tweets.where(F.col("country_code") == country_code)
-        return report_tokens(rows, stop_words, min_chars).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+        return counted_words(tweets.where(F.col("country_code") == country_code), stop_words, min_chars)
 
     return build
 
