@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators import naive_bayes as nb
 from geotally.operators.cleaning import one_row_per_key
+from geotally.session import shared_dir
 
 PLACE = "place_name"
 COUNTRY = "country_name"
@@ -133,9 +134,12 @@ def classifier_kfold_accuracy(tweets: DataFrame, folds: int = FOLDS) -> DataFram
         )
 
     class_counts = complement(own.priors, [PLACE], "tweet_count")
+    # The fold models feed several joins; checkpointing them to the shared
+    # folder computes them once and cuts the lineage the scoring depends on.
+    shared_dir(tweets.sparkSession)
     model = nb.NaiveBayesModel(
-        nb.priors_from_counts(class_counts, PLACE, ["fold"]),
-        complement(own.word_counts, [PLACE, "word"], "tweets_with_word"),
+        nb.priors_from_counts(class_counts, PLACE, ["fold"]).checkpoint(),
+        complement(own.word_counts, [PLACE, "word"], "tweets_with_word").checkpoint(),
         PLACE,
         ("fold",),
     )
