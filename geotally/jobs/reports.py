@@ -133,6 +133,10 @@ def peak_hour_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.peak_hour_per_city(_tweets(spark, tables_dir))
 
 
+def tweets_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.tweets_per_day(_tweets(spark, tables_dir))
+
+
 def local_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.local_hours(_tweets(spark, tables_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,6 +34,8 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).value // 1000
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item(), digits)
     if isinstance(v, (list, tuple)):

@@ -116,3 +116,15 @@ def test_answers_do_not_depend_on_partitioning(tweets, stop):
     one = sorted(tuple(r) for r in words.word_frequencies(tweets.coalesce(1), stop).collect())
     many = sorted(tuple(r) for r in words.word_frequencies(tweets.repartition(7), stop).collect())
     assert one == many
+
+
+def test_tweets_per_day_uses_utc_days(spark, tweets):
+    rows = {(r.country_name, str(r.day)): r.tweet_count for r in activity.tweets_per_day(tweets).collect()}
+    assert rows[("India", "2024-01-01")] == 11
+    assert rows[("", "2024-01-01")] == 1
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        again = {(r.country_name, str(r.day)): r.tweet_count for r in activity.tweets_per_day(tweets).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert again == rows
