@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotally.operators.sampling import bernoulli_sample as _bernoulli
 from geotally.operators.sampling import hash_sample
 from geotally.plans import activity, places, quality, summary, words
+from geotally.session import new_output_dir
+from geotally.sinks.tsv import read_tsv_report, write_tsv
 from geotally.sources.tables import read_feed_lines, read_geo_tweets, read_stop_words, read_tweets_for_text, stop_word_list
 
 
+def _written(spark: SparkSession, name: str, report: DataFrame, order: list | None = None) -> DataFrame:
+    """Write a report as one TSV file in a new folder; return its rows read back."""
+    path = new_output_dir(spark, name)
+    write_tsv(report, path, order_by=order)
+    return read_tsv_report(spark, path, report.schema)
+
+
 def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_geo_tweets(spark, tables_dir)
 
@@ -20,7 +30,8 @@ def _stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Summaries
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.dataset_summary(_tweets(spark, tables_dir))
+    """The one-row summary, written as a TSV report."""
+    return _written(spark, "dataset-summary", summary.dataset_summary(_tweets(spark, tables_dir)))
 
 
 def dataset_summary_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +43,8 @@ def summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.sql_summary(_tweets(spark, tables_dir))
+    """The SQL summary over the ``tweets`` view, written as a TSV report."""
+    return _written(spark, "sql-summary", summary.sql_summary(_tweets(spark, tables_dir)))
 
 
 def summary_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +61,9 @@ def approx_distinct_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Places
 def tweets_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return places.tweets_per_country(_tweets(spark, tables_dir))
+    """Tweets per country, written in report order as a TSV report."""
+    order = [F.col("tweet_count").desc(), F.col("country_name").asc()]
+    return _written(spark, "tweets-per-country", places.tweets_per_country(_tweets(spark, tables_dir)), order)
 
 
 def active_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +71,8 @@ def active_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return places.country_centroids(_tweets(spark, tables_dir))
+    """Country centroids, written as a TSV report."""
+    return _written(spark, "country-centroids", places.country_centroids(_tweets(spark, tables_dir)))
 
 
 def bounding_box_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +88,9 @@ def approx_users_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tweets_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return places.tweets_per_city(_tweets(spark, tables_dir))
+    """Tweets per US city, written in report order as a TSV report."""
+    order = [F.col("tweet_count").desc(), F.col("place_name").asc()]
+    return _written(spark, "tweets-per-city", places.tweets_per_city(_tweets(spark, tables_dir)), order)
 
 
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +135,8 @@ def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_hour_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.peak_hour_per_country(_tweets(spark, tables_dir))
+    """The busiest local hour of every country, written as a TSV report."""
+    return _written(spark, "peak-hour-per-country", activity.peak_hour_per_country(_tweets(spark, tables_dir)))
 
 
 def peak_hours_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,11 +161,16 @@ def local_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Words
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.word_frequencies(_tweets(spark, tables_dir), _stop(spark, tables_dir))
+    """US word counts, written in report order as a TSV report."""
+    order = [F.col("word_count").desc(), F.col("word").asc()]
+    report = words.word_frequencies(_tweets(spark, tables_dir), _stop(spark, tables_dir))
+    return _written(spark, "word-frequencies", report, order)
 
 
 def top_words_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.top_words_per_city(_tweets(spark, tables_dir), _stop(spark, tables_dir))
+    """Top words of the busiest US cities, written as a TSV report."""
+    report = words.top_words_per_city(_tweets(spark, tables_dir), _stop(spark, tables_dir))
+    return _written(spark, "top-words-per-city", report, ["place_name", "word_rank"])
 
 
 def top_words_nested(spark: SparkSession, tables_dir: str) -> DataFrame:

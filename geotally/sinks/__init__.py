@@ -1,5 +1,5 @@
 """Writers for reports and predictions."""
 
-from geotally.sinks.tsv import read_tsv_lines, tsv_lines, write_tsv
+from geotally.sinks.tsv import read_tsv_lines, read_tsv_report, tsv_lines, write_tsv
 
-__all__ = ["read_tsv_lines", "tsv_lines", "write_tsv"]
+__all__ = ["read_tsv_lines", "read_tsv_report", "tsv_lines", "write_tsv"]
