@@ -17,7 +17,7 @@ def _written(spark: SparkSession, name: str, report: DataFrame, order: list | No
     """Write a report as one TSV file in a new folder; return its rows read back."""
     path = new_output_dir(spark, name)
     write_tsv(report, path, order_by=order)
-    return read_tsv_report(spark, path, report.schema)
+    return read_tsv_report(spark, path, report.schema, order)
 
 
 def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
