@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from geotally.jobs import reports
 from geotally.operators.sampling import hash_sample
