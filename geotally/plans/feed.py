@@ -38,6 +38,16 @@ def feed_quarantine(feed_lines: DataFrame) -> DataFrame:
     return quarantine_feed_lines(distinct_lines(feed_lines))
 
 
+def route_feed_lines(feed_lines: DataFrame, tweets_path: str, quarantine_path: str) -> None:
+    """Write valid lines as typed tweets and malformed lines to their own table.
+
+    Both tables are new folders; every delivered line lands in exactly one.
+    """
+    lines = distinct_lines(feed_lines)
+    parse_feed_lines(lines, "drop").write.mode("errorifexists").parquet(tweets_path)
+    quarantine_feed_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+
+
 def feed_validation_report(feed_lines: DataFrame, late_after_ms: int = 86_400_000) -> DataFrame:
     """Per delivery: lines, valid and malformed lines, valid time range and late lines.
 

@@ -184,3 +184,11 @@ def test_tweet_tsv_numbers_lines_per_file(spark, tmp_path):
     (tmp_path / "in" / "b.tsv").write_text("z\n")
     rows = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in read_tweet_lines(spark, str(tmp_path / "in")).collect())
     assert rows == [("a.tsv", 0, "x"), ("a.tsv", 1, "y"), ("b.tsv", 0, "z")]
+
+
+def test_routing_puts_every_line_in_one_table(spark, tmp_path):
+    feed.route_feed_lines(feed_df(spark), str(tmp_path / "tweets"), str(tmp_path / "quarantine"))
+    valid = spark.read.parquet(str(tmp_path / "tweets")).select("line_no").collect()
+    bad = spark.read.parquet(str(tmp_path / "quarantine")).select("line_no").collect()
+    assert sorted(r.line_no for r in valid + bad) == list(range(len(LINES)))
+    assert sorted(r.line_no for r in valid) == [0, 1, 2]
