@@ -100,3 +100,29 @@ def test_filters_reach_the_scan(spark):
     tables = data_dir(FOLDER)
     text = plan_text(places.tweets_per_city(reports._tweets(spark, tables)))
     assert "PushedFilters: [IsNotNull(country_code), IsNotNull(place_type), EqualTo(country_code,US), EqualTo(place_type,city)]" in text
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda t: places.country_centroids(t),
+        lambda t: activity.peak_hour_per_country(t),
+        lambda t: summary.sql_summary(t),
+    ],
+)
+def test_reports_scan_the_table_once(spark, build):
+    text = plan_text(build(reports._tweets(spark, data_dir(FOLDER))))
+    assert text.count("FileScan parquet") == 1
+
+
+def test_country_counts_sum_to_the_row_count(spark):
+    tweets = reports._tweets(spark, data_dir("odd"))
+    total = sum(r.tweet_count for r in places.tweets_per_country(tweets).collect())
+    assert total == tweets.count() == summary.dataset_summary(tweets).first().tweet_count
+
+
+def test_one_peak_row_per_country(spark):
+    tweets = reports._tweets(spark, data_dir("odd"))
+    peaks = activity.peak_hour_per_country(tweets)
+    countries = activity.hourly_activity(tweets).select("country_name").distinct().count()
+    assert peaks.count() == peaks.select("country_name").distinct().count() == countries
