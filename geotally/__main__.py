@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from geotally.jobs import classify, feed, reports, streams
+from geotally.session import configure
 from geotally.sinks.tsv import write_tsv
 
 _MODULES = (reports, classify, feed, streams)
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir:
         parser.error("give a job from --list and a tables folder")
-    spark = SparkSession.builder.appName(f"geotally-{args.job}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"geotally-{args.job}")).getOrCreate()
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
         write_tsv(result, args.output, single_file=False)
