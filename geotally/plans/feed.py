@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from geotally.schema import TWEET_FIELDS
@@ -86,26 +87,28 @@ def _paths(root: str) -> dict[str, str]:
     return {name: f"{root}/{name}" for name in ("tweets", "quarantine", "loaded_files")}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
     """The log of recorded deliveries ``(file_name, received_at, load_id, attempt)``."""
-    path = _paths(root)["loaded_files"]
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return _read_if_present(spark, _paths(root)["loaded_files"])
 
 
 def _committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     log = loaded_files(spark, root)
-    path = f"{root.rstrip('/')}/{table}"
-    if log is None or not _exists(spark, path):
+    rows = None if log is None else _read_if_present(spark, f"{root.rstrip('/')}/{table}")
+    if rows is None:
         return None
     attempts = log.select("load_id", "attempt").distinct()
-    return spark.read.parquet(path).join(attempts, ["load_id", "attempt"], "left_semi")
+    return rows.join(attempts, ["load_id", "attempt"], "left_semi")
 
 
 def read_loaded_tweets(spark: SparkSession, root: str) -> DataFrame | None:
