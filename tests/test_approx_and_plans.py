@@ -1,6 +1,9 @@
 """Approximate jobs stay inside their error bounds; plans have the intended shape."""
 
+import contextlib
+import io
 import math
+import re
 
 import pytest
 
@@ -63,7 +66,15 @@ def test_hash_sample_is_the_same_under_any_partitioning(spark):
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def scans(text):
+    return len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M))
 
 
 @pytest.mark.parametrize(
@@ -85,15 +96,12 @@ def test_reports_run_without_python(spark, build):
 def test_top_words_limit_rows_before_the_shuffle(spark):
     tables = data_dir(FOLDER)
     df = words.top_words_per_country(reports._tweets(spark, tables), reports._stop(spark, tables))
-    df._jdf.queryExecution().executedPlan()
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in text
+    assert "WindowGroupLimit" in plan_text(df)
 
 
 def test_summary_scans_the_table_once(spark):
     tables = data_dir(FOLDER)
-    text = plan_text(summary.dataset_summary(reports._tweets(spark, tables)))
-    assert text.count("FileScan parquet") == 1
+    assert scans(plan_text(summary.dataset_summary(reports._tweets(spark, tables)))) == 1
 
 
 def test_filters_reach_the_scan(spark):
@@ -111,8 +119,7 @@ def test_filters_reach_the_scan(spark):
     ],
 )
 def test_reports_scan_the_table_once(spark, build):
-    text = plan_text(build(reports._tweets(spark, data_dir(FOLDER))))
-    assert text.count("FileScan parquet") == 1
+    assert scans(plan_text(build(reports._tweets(spark, data_dir(FOLDER))))) == 1
 
 
 def test_country_counts_sum_to_the_row_count(spark):
