@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geotally.operators import naive_bayes as nb
 from geotally.plans import activity, places, summary, words
 from geotally.plans.classifier import classify_place, fit_place_model, model_table, update_model
+from geotally.session import shared_dir
 from geotally.sinks.tsv import read_tsv_lines, write_tsv
 from geotally.sources.text_files import read_query_file
 
@@ -54,9 +55,12 @@ def classify_text_file(tweets: DataFrame, text_path: str, output_path: str, over
     spark = tweets.sparkSession
     queries = read_query_file(spark, text_path)
     wins = classify_place(tweets, queries).select(F.col("query_id").alias("line_no"), "place_name", "score")
-    write_tsv(wins.select("place_name", "score", "line_no"), output_path, order_by=["line_no", "place_name"],
-              overwrite=overwrite)
-    # The written lines carry no line number, so the result comes from the same plan.
+    # The written lines carry no line number, so the winners are checkpointed to
+    # the shared folder once and both written and returned from there.
+    shared_dir(spark)
+    wins = wins.checkpoint()
+    in_order = wins.orderBy("line_no", "place_name").select("place_name", "score")
+    write_tsv(in_order, output_path, overwrite=overwrite)
     return wins
 
 

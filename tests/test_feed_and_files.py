@@ -192,3 +192,17 @@ def test_routing_puts_every_line_in_one_table(spark, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "quarantine")).select("line_no").collect()
     assert sorted(r.line_no for r in valid + bad) == list(range(len(LINES)))
     assert sorted(r.line_no for r in valid) == [0, 1, 2]
+
+
+def test_classify_text_file_writes_place_and_score_per_winner(spark, tmp_path):
+    texts = tmp_path / "texts.txt"
+    texts.write_text("red\nzzz\nfish\n")
+    out = tmp_path / "predictions"
+    rows = files.classify_text_file(fixtures.classifier_tweets(spark), str(texts), str(out))
+    assert sorted((r.line_no, r.place_name, round(r.score, 9)) for r in rows.collect()) == [
+        (0, "A", 0.25), (0, "B", 0.25), (2, "A", 0.25)
+    ]
+    lines = [line for p in sorted(out.glob("part-*")) for line in p.read_text().splitlines()]
+    assert lines == ["A\t0.25", "B\t0.25", "A\t0.25"]
+    with pytest.raises(Exception):
+        files.classify_text_file(fixtures.classifier_tweets(spark), str(texts), str(out))
