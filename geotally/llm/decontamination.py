@@ -106,7 +106,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
 
     hashed = rows.select(*key, lowered_hashes(F.col("text")).alias("words"))
     suspects = _seeds(hashed, window, short).join(seeds.distinct(), "seed", "left_semi").select(*key).distinct()
-    compared = rows.join(stored(suspects, "suspects"), key, "left_semi").select(*key, lowered_hashes(F.col("text")).alias("words"))
+    compared = rows.hint("merge").join(stored(suspects, "suspects"), key, "left_semi").select(*key, lowered_hashes(F.col("text")).alias("words"))
     places = _windows(compared, [window, *short]).join(item_windows.select("length", "hash").distinct(), ["length", "hash"], "left_semi")
     places = stored(places.distinct(), "places")
 

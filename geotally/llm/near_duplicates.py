@@ -167,7 +167,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     pairs = placed.select(
         "doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    links = pairs.join(texts, "doc_id").groupBy("component", "low", "high").applyInPandas(_compare(width, percent), "a long, b long")
+    # A shuffle join at every size: the texts outgrow a broadcast.
+    links = pairs.join(texts.hint("merge"), "doc_id").groupBy("component", "low", "high").applyInPandas(_compare(width, percent), "a long, b long")
     found = connected_components(links)
 
     named = nodes.select("digest", "node").join(found, "node", "left")

@@ -195,11 +195,13 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     the same document and is cut alike.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    # Both joins below shuffle the texts by document; they share one shuffle.
     rows = docs.select(
         *names,
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_place"),
         F.hash("text").alias("_tag"),
     )
+    by_id = rows.hint("merge")
     texts = rows.select(F.col("_place").alias("place"), F.col("_tag").alias("tag"), F.col("text").cast("binary").alias("text"))
     n_parts = number_of_parts(docs)
     spans = stored(
@@ -213,7 +215,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         )
 
     key = ["_place", "_tag"]
-    mixed = rows.join(by_document(spans.where(F.col("state") == _MIXED)), key).select(
+    mixed = by_id.join(by_document(spans.where(F.col("state") == _MIXED)), key).select(
         F.col("_place").alias("place"),
         F.col("_tag").alias("tag"),
         F.col("text").cast("binary").alias("text"),
@@ -222,5 +224,5 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     )
     windows = dealt(mixed.mapInPandas(_windows(length, n_parts), PACKED)).mapInPandas(_repeated_windows, _SPANS)
     repeats = spans.where(F.col("state") == _REPEAT).drop("state").union(windows)
-    marked = rows.join(by_document(repeats), key, "left")
+    marked = by_id.join(by_document(repeats), key, "left")
     return with_computed(marked, _cut(length), "text string, n_words long, n_removed long", drop=[*key, "_starts", "_counts"])

@@ -2,14 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.llm.decontamination import benchmark_hits
 from geotally.llm.fingerprints import fingerprints_after_edit
+from geotally.llm.language import fit_language_model, with_language
+from geotally.llm.licences import with_licences
 from geotally.llm.near_duplicates import near_duplicate_groups
+from geotally.llm.pieces import with_piece_ids
+from geotally.llm.quality import fit_quality_model, with_quality
 from geotally.llm.repeated_passages import without_repeated_passages
 from geotally.llm.storage import read_benchmark, read_documents
+from geotally.llm.token_files import read_token_files, write_token_files
+from geotally.session import new_output_dir
+from geotally.sources.tables import table_path
+
+END_OF_TEXT = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder of tokenizers that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def remainder(modulus: int) -> Column:
+    """Splits documents for training and testing: the checksum of the id as text, by ``modulus``. A missing id counts as ''."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return with_piece_ids(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_pieces", "piece_ids", "restored")
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return with_licences(read_documents(spark, tables_dir).select("doc_id", "text")).drop("text")
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by a model of its lines, trained on three quarters of the labelled ones."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "quality")
+    model = fit_quality_model(docs.where(remainder(4) != 2).join(labels, "doc_id"))
+    scored = with_quality(docs, model)
+    return scored.select("doc_id", (remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to compact files and reads back each one's place, size and checksum."""
+    path = new_output_dir(spark, "token_files")
+    write_token_files(read_documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"), END_OF_TEXT, path)
+    return read_token_files(spark, path)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by a network trained on three quarters of them."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text", "lang")
+    net = fit_language_model(docs.where(remainder(4) != 2))
+    found = with_language(docs.select("doc_id", "text"), net)
+    return found.select("doc_id", (remainder(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
