@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geotally.llm.decontamination import benchmark_hits
 from geotally.llm.fingerprints import fingerprints_after_edit
 from geotally.llm.language import fit_language_model, with_language
+from geotally.llm.language_model import language_model_scores as score_texts
 from geotally.llm.licences import with_licences
 from geotally.llm.near_duplicates import near_duplicate_groups
 from geotally.llm.pieces import with_piece_ids
@@ -33,6 +34,12 @@ def remainder(modulus: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a language model trained on four fifths of them."""
+    scores = score_texts(read_documents(spark, tables_dir).select("doc_id", "text"), training=remainder(5) != 1)
+    return scores.withColumn("held_out", remainder(5) == 1)
+
+
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
