@@ -3,8 +3,8 @@
 Each document's ids are one zstandard frame, compressed with a dictionary that
 all frames share, so a short document costs little and can be read by itself.
 A shard is a row of a Parquet table and holds, for documents in ascending
-order: their ids, the offset of each frame, the frames, the number of tokens
-and the dictionary's hash. The dictionary lies beside the shards.
+order: their ids, the offset of each frame, the frames, the number of tokens,
+how many come before them in the range of ids, and the dictionary's hash. The dictionary lies beside the shards.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,7 +31,7 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 400
 CACHED_WORDS = 800_000
 _NO_ID = -(2**63)
-_SHARD = "range int, number int, n_tokens long, width int, dictionary_hash string, doc_ids binary, sizes binary, offsets binary, frames binary"
+_SHARD = "range int, number int, before long, n_tokens long, width int, dictionary_hash string, doc_ids binary, sizes binary, offsets binary, frames binary"
 
 
 class Encoder:
@@ -45,24 +45,30 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._words: dict[str, bytes] = {}
-        together, apart = self._encode(["a b\n a"]), self._encode(["a", "b", "a"])
-        self._by_word = b"".join(apart) == together[0]
+        self._words = _Words(self._encode)
+        self._by_word = self._encode(b"a b\n a") == b"".join(map(self._encode, (b"a", b"b", b"a")))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("H" if self.width == 2 else "I", e.ids).tobytes() for e in found]
+    def _encode(self, text: bytes) -> bytes:
+        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        return array("H" if self.width == 2 else "I", ids).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, text: bytes) -> bytes:
         if not self._by_word:
-            return self._encode(texts)
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self._words))
-        if len(self._words) + len(new) > CACHED_WORDS:
+            return self._encode(text)
+        if len(self._words) > CACHED_WORDS:
             self._words.clear()
-            new = list(set().union(*split))
-        self._words.update(zip(new, self._encode(new)))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+        return b"".join(map(self._words.__getitem__, text.split()))
+
+
+class _Words(dict):
+    """Ids of words, each encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+        self._encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = self._encode(word)
+        return ids
 
 
 @functools.lru_cache(maxsize=1)
@@ -88,24 +94,25 @@ def _write_shards(definition: str, end_id: int, dictionary: bytes) -> Callable[[
         encoder = _encoder(definition)
         compressor = zstandard.ZstdCompressor(level=1, dict_data=_dictionary(dictionary))
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
-        digest, number = hashlib.sha256(dictionary).hexdigest(), 0
+        digest, number, before = hashlib.sha256(dictionary).hexdigest(), 0, 0
         ids, sizes, frames, total = [], [], [], 0
 
         def shard() -> pd.DataFrame:
             offsets = np.cumsum([0, *map(len, frames)]).astype("<i8")
             packed = np.array(ids, "<i8").tobytes(), np.array(sizes, "<i8").tobytes(), offsets.tobytes(), b"".join(frames)
-            row = (TaskContext.get().partitionId(), number, sum(sizes), encoder.width, digest, *packed)
+            row = (TaskContext.get().partitionId(), number, before, sum(sizes), encoder.width, digest, *packed)
             return pd.DataFrame([row], columns=[c.split()[0] for c in _SHARD.split(", ")])
 
         for batch in batches:
             for first, texts in chunks(batch["text"]):
-                for i, data in enumerate(encoder.encode([t.decode() for t in texts])):
+                for i, data in enumerate(map(encoder.encode, texts)):
                     ids.append(batch["place"].iloc[first + i])
                     sizes.append(len(data) // encoder.width + 1)
                     frames.append(compressor.compress(data + end))
                     total += len(frames[-1])
                     if total >= SHARD_BYTES:
                         yield shard()
+                        before += sum(sizes)
                         ids, sizes, frames, total, number = [], [], [], 0, number + 1
         if ids:
             yield shard()
@@ -130,8 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(t or b"").decode() for t in batch["text"]]
-            yield pd.DataFrame({"ids": _encoder(definition).encode(texts)})
+            yield pd.DataFrame({"ids": [_encoder(definition).encode(t or b"") for t in batch["text"]]})
 
     sample = rows.orderBy(F.xxhash64("place"), "text").limit(SAMPLE_DOCS).mapInPandas(encode, "ids binary")
     dictionary = _train([bytes(r["ids"]) for r in sample.collect() if r["ids"]])
@@ -159,10 +165,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each range of ids, of which there are as many as writing tasks.
     totals = sorted(tuple(r) for r in shards.groupBy("range").agg(F.sum("n_tokens")).collect())
     starts = dict(zip([r for r, _ in totals], np.cumsum([0, *(n for _, n in totals)])))
-    earlier = Window.partitionBy("range").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = shards.select("range", "number", F.sum("n_tokens").over(earlier).alias("before"))
-    placed = shards.join(sizes, ["range", "number"])
-
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(dictionary))
         digest = hashlib.sha256(dictionary).hexdigest()
@@ -171,7 +173,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 if shard["dictionary_hash"] != digest:
                     raise ValueError("a shard was written with another dictionary")
                 ids, sizes = (np.frombuffer(shard[c], "<i8") for c in ("doc_ids", "sizes"))
-                first = starts[shard["range"]] + (0 if pd.isna(shard["before"]) else int(shard["before"]))
+                first = starts[shard["range"]] + shard["before"]
                 sums = [zlib.crc32(frame(shard, i, decompressor).astype("<u4").tobytes()) for i in range(len(ids))]
                 yield pd.DataFrame(
                     {
@@ -182,4 +184,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     }
                 )
 
-    return placed.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return shards.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
