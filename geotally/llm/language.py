@@ -20,7 +20,7 @@ from geotally.llm.wordhash import chunks
 
 SEGMENT, UNITS = 64, 8
 SAMPLE_DOCS, SAMPLE_SEGMENTS = 1500, 6
-EPOCHS, BATCH, RATE = 8, 256, 0.02
+EPOCHS, LEAST_STEPS, BATCH, RATE = 8, 240, 256, 0.02
 UNKNOWN = "und"
 
 
@@ -133,10 +133,12 @@ def train(texts: list[bytes], languages: list[str], seed: int = 1) -> ByteNetwor
     rows, labels = np.stack(rows), np.array(labels)
     weights = net.weights()
     means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for epoch in range(EPOCHS):
-        for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // BATCH)):
+    batches = max(1, len(rows) // BATCH)
+    epochs = max(EPOCHS, -(-LEAST_STEPS // batches))
+    for epoch in range(epochs):
+        for part in np.array_split(rng.permutation(len(rows)), batches):
             step += 1
-            rate = RATE * (1 - epoch / EPOCHS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            rate = RATE * (1 - epoch / epochs) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for w, m, s, g in zip(weights, means, squares, _gradients(net, rows[part], labels[part])):
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)

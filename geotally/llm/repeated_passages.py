@@ -51,6 +51,12 @@ def _sorted(columns: dict[str, np.ndarray], *by: str) -> dict[str, np.ndarray]:
     return {name: c[order] for name, c in columns.items()}
 
 
+def _elsewhere(rows: dict[str, np.ndarray], new: np.ndarray) -> np.ndarray:
+    """Rows of a sorted table at another place than the first row of their group; a repeated row is at the same."""
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return np.any([rows[name] != rows[name][first] for name in ("place", "tag", "start")], axis=0)
+
+
 def _judge(rows: dict[str, np.ndarray], final: bool) -> dict[str, np.ndarray]:
     """Set the state of open stretches as far as these rows tell.
 
@@ -68,7 +74,7 @@ def _judge(rows: dict[str, np.ndarray], final: bool) -> dict[str, np.ndarray]:
     rank = number - number[first][group]
     variants = np.append(number[first[1:] - 1], number[-1:]) - number[first] + 1
     mixed = variants[group] > 1 if final else rank > 1
-    rows["state"] = np.where(~new_stretch, _REPEAT, np.where(mixed, _MIXED, _OPEN)).astype(np.int8)
+    rows["state"] = np.where(_elsewhere(rows, new_stretch), _REPEAT, np.where(mixed, _MIXED, _OPEN)).astype(np.int8)
     return {name: np.concatenate([c, settled[name]]) for name, c in rows.items()}
 
 
@@ -143,7 +149,7 @@ def _windows(length: int, n_parts: int):
 def _repeated_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in parts(batches, _WINDOW):
         rows = _sorted(rows, "window", "place", "tag", "start")
-        again = ~_changes(rows["window"])
+        again = _elsewhere(rows, _changes(rows["window"]))
         found = pd.DataFrame({name: rows[name][again] for name in ("place", "tag", "start")})
         yield found.assign(count=np.int32(1))
 
