@@ -10,7 +10,7 @@ from geotally.operators.sampling import hash_sample
 from geotally.plans import activity, places, quality, summary, words
 from geotally.session import new_output_dir
 from geotally.sinks.tsv import read_tsv_report, write_tsv
-from geotally.sources.tables import read_feed_lines, read_geo_tweets, read_stop_words, read_tweets_for_text, stop_word_list
+from geotally.sources.tables import read_feed_lines, read_geo_tweets, read_stop_words, stop_word_list
 
 
 def _written(spark: SparkSession, name: str, report: DataFrame, order: list | None = None) -> DataFrame:
@@ -248,9 +248,8 @@ def stop_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # The per-partition summaries run in Python; spread a small scan first.
     """Frequent words of :func:`word_frequencies` found in bounded memory."""
-    return words.approx_top_words(read_tweets_for_text(spark, tables_dir), _stop(spark, tables_dir))
+    return words.approx_top_words(read_geo_tweets(spark, tables_dir), _stop(spark, tables_dir))
 
 
 def stop_word_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

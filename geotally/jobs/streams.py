@@ -23,41 +23,48 @@ def _run(spark: SparkSession, tables_dir: str, name: str, derived: dict) -> str:
     return root
 
 
+def _arrived(result: DataFrame | None) -> DataFrame:
+    """The running result; an error if the stream found no feed lines at all."""
+    if result is None:
+        raise RuntimeError("the stream has read no feed lines: the table is missing or has no files")
+    return result
+
+
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the arriving feed into a typed tweet table, each file's first delivery once."""
     root = _run(spark, tables_dir, "stream-ingest", {})
-    return read_loaded_tweets(spark, root)
+    return _arrived(read_loaded_tweets(spark, root))
 
 
 def stream_tweets_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running tweet count per country over the arriving feed."""
     root = _run(spark, tables_dir, "stream-countries", {"country_counts": fs.country_counts})
-    return fs.running_total(spark, root, "country_counts", ["country_name"], "tweet_count")
+    return _arrived(fs.running_total(spark, root, "country_counts", ["country_name"], "tweet_count"))
 
 
 def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running tweets per country and local hour over the arriving feed."""
     root = _run(spark, tables_dir, "stream-hours", {"hourly_counts": fs.hourly_counts})
-    return fs.running_total(spark, root, "hourly_counts", ["country_name", "local_hour"], "tweet_count")
+    return _arrived(fs.running_total(spark, root, "hourly_counts", ["country_name", "local_hour"], "tweet_count"))
 
 
 def stream_tweets_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running tweet count per US city over the arriving feed."""
     root = _run(spark, tables_dir, "stream-cities", {"city_counts": fs.city_counts})
-    return fs.running_total(spark, root, "city_counts", ["place_name"], "tweet_count")
+    return _arrived(fs.running_total(spark, root, "city_counts", ["place_name"], "tweet_count"))
 
 
 def stream_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five busiest US cities over the arriving feed."""
     root = _run(spark, tables_dir, "stream-top-cities", {"city_counts": fs.city_counts})
-    return fs.running_top(spark, root, "city_counts", "place_name", "tweet_count", 5, "city_rank")
+    return _arrived(fs.running_top(spark, root, "city_counts", "place_name", "tweet_count", 5, "city_rank"))
 
 
 def stream_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running US word counts over the arriving feed, stop words removed."""
     stop = stop_word_list(read_stop_words(spark, tables_dir))
     root = _run(spark, tables_dir, "stream-words", {"word_counts": fs.word_counts(stop)})
-    return fs.running_total(spark, root, "word_counts", ["word"], "word_count")
+    return _arrived(fs.running_total(spark, root, "word_counts", ["word"], "word_count"))
 
 
 def stream_dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +73,7 @@ def stream_dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, "stream-summary",
         {"summary_parts": fs.summary_parts, "distinct_values": fs.distinct_values},
     )
-    return fs.running_summary(spark, root)
+    return _arrived(fs.running_summary(spark, root))
 
 
 def stream_classify_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,5 +82,5 @@ def stream_classify_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     nb.save(fit_place_model(read_geo_tweets(spark, tables_dir)), model_dir)
     model = nb.load(spark, model_dir)
     root = _run(spark, tables_dir, "stream-classify", {"place_winners": fs.place_winners(model)})
-    deltas = fs.read_deltas(spark, root, "place_winners")
+    deltas = _arrived(fs.read_deltas(spark, root, "place_winners"))
     return deltas.select("file_name", "line_no", "place_name", "log_score")

@@ -28,7 +28,7 @@ def fit_place_model(tweets: DataFrame, vocabulary: DataFrame | None = None, labe
 
 def place_priors(tweets: DataFrame) -> DataFrame:
     """``(place_name, tweet_count, prior)`` of every place."""
-    return fit_place_model(tweets).priors
+    return nb.fit_priors(tweets, PLACE)
 
 
 def place_word_counts(tweets: DataFrame) -> DataFrame:

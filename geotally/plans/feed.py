@@ -58,7 +58,7 @@ def feed_validation_report(feed_lines: DataFrame, late_after_ms: int = 86_400_00
     split = split_feed_lines(feed_lines)
     valid = F.col("reason").isNull()
     utc = F.when(valid, F.btrim(F.get(F.col("fields"), 0), F.lit(" \r")).try_cast("long"))
-    late = valid & (F.unix_millis("received_at") - utc > late_after_ms)
+    late = valid & (utc < F.unix_millis("received_at") - late_after_ms)
     return split.groupBy(*DELIVERY_KEY).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(valid).alias("valid_count"),
@@ -87,7 +87,7 @@ def _paths(root: str) -> dict[str, str]:
     return {name: f"{root}/{name}" for name in ("tweets", "quarantine", "loaded_files")}
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
@@ -99,12 +99,12 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
     """The log of recorded deliveries ``(file_name, received_at, load_id, attempt)``."""
-    return _read_if_present(spark, _paths(root)["loaded_files"])
+    return read_if_present(spark, _paths(root)["loaded_files"])
 
 
-def _committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    log = loaded_files(spark, root)
-    rows = None if log is None else _read_if_present(spark, f"{root.rstrip('/')}/{table}")
+def _committed(spark: SparkSession, root: str, table: str, log: DataFrame | None = None) -> DataFrame | None:
+    log = loaded_files(spark, root) if log is None else log
+    rows = None if log is None else read_if_present(spark, f"{root.rstrip('/')}/{table}")
     if rows is None:
         return None
     attempts = log.select("load_id", "attempt").distinct()
@@ -123,13 +123,37 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     return None if q is None else q.select("file_name", "received_at", "line_no", "line", "reason")
 
 
-def pending_deliveries(spark: SparkSession, feed_lines: DataFrame, root: str) -> DataFrame:
-    """Earliest deliveries of file names not yet recorded in the log."""
-    first = earliest_deliveries(feed_lines)
+def pending_deliveries(spark: SparkSession, feed_lines: DataFrame, root: str, in_parts: bool = False) -> DataFrame:
+    """Earliest deliveries of file names not yet recorded in the log.
+
+    With ``in_parts`` the lines of a delivery may arrive bit by bit: a recorded
+    delivery is taken again when more of it comes, other deliveries of its
+    name never are.
+    """
+    log = loaded_files(spark, root)
+    if log is None:
+        return earliest_deliveries(feed_lines)
+    new = feed_lines.join(log.select("file_name"), "file_name", "left_anti")
+    if not in_parts:
+        return earliest_deliveries(new)
+    more = feed_lines.join(log.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_semi").select(*DELIVERY_KEY).distinct()
+    return earliest_deliveries(new).unionByName(more)
+
+
+def without_loaded_lines(spark: SparkSession, lines: DataFrame, root: str, deliveries: DataFrame) -> DataFrame:
+    """``lines`` without those that earlier loads of the same deliveries hold.
+
+    Only the loads that recorded one of the deliveries are read.
+    """
     log = loaded_files(spark, root)
-    if log is not None:
-        first = first.join(log.select("file_name"), "file_name", "left_anti")
-    return first
+    log = None if log is None else log.join(deliveries, list(DELIVERY_KEY), "left_semi")
+    if log is None or log.isEmpty():
+        return lines
+    for table in ("tweets", "quarantine"):
+        held = _committed(spark, root, table, log)
+        if held is not None:
+            lines = lines.join(held.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    return lines
 
 
 def load_deliveries(
@@ -139,19 +163,22 @@ def load_deliveries(
     load_id: int,
     deliveries: DataFrame,
     derived: dict | None = None,
+    in_parts: bool = False,
 ) -> None:
     """Load the lines of ``deliveries`` as load ``load_id`` and record it.
 
     Valid lines go to ``tweets``, malformed ones to ``quarantine``; each entry
     of ``derived`` maps a name to a function of the loaded tweets whose result
     is written under ``derived/<name>`` with the same load and attempt. The
-    ``loaded_files`` record is written last and publishes the whole load.
+    ``loaded_files`` record is written last and publishes the whole load. With
+    ``in_parts``, lines that an earlier load of a delivery holds are skipped.
     """
     paths = _paths(root)
     attempt = f"a{uuid.uuid4().hex}"
-    tag = [F.lit(load_id).cast("long").alias("load_id"), F.lit(attempt).alias("attempt")]
     deliveries = deliveries.select(*DELIVERY_KEY).persist()
     lines = distinct_lines(feed_lines).join(deliveries, list(DELIVERY_KEY), "left_semi")
+    if in_parts:
+        lines = without_loaded_lines(spark, lines, root, deliveries)
     keep = ("file_name", "received_at", "line_no")
     tweets = parse_feed_lines(lines, "drop", keep).select(*LOADED_COLUMNS)
     # Rows go into the folder of their own load and attempt.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geotally.operators import naive_bayes as nb
 from geotally.plans import activity, places, summary, words
 from geotally.plans.classifier import classify_place, fit_place_model, model_table, update_model
+from geotally.plans.feed import read_if_present
 from geotally.session import shared_dir
 from geotally.sinks.tsv import read_tsv_lines, write_tsv
 from geotally.sources.text_files import read_query_file
@@ -32,7 +33,7 @@ def prediction_export(tweets: DataFrame, queries: DataFrame, path: str, overwrit
     A query without winners writes no line.
     """
     wins = classify_place(tweets, queries).select("query_id", "place_name", "score")
-    write_tsv(wins, path, order_by=["query_id", "place_name"], overwrite=overwrite)
+    write_tsv(wins, path, order_by=["query_id", "place_name"], overwrite=overwrite, single_file=False)
     return read_predictions(tweets.sparkSession, path)
 
 
@@ -60,7 +61,7 @@ def classify_text_file(tweets: DataFrame, text_path: str, output_path: str, over
     shared_dir(spark)
     wins = wins.checkpoint()
     in_order = wins.orderBy("line_no", "place_name").select("place_name", "score")
-    write_tsv(in_order, output_path, overwrite=overwrite)
+    write_tsv(in_order, output_path, overwrite=overwrite, single_file=False)
     return wins
 
 
@@ -75,11 +76,20 @@ def incremental_model_update(
 ) -> DataFrame:
     """Add new training rows to a stored model and store the updated counts.
 
-    ``new_rows`` needs ``place_name`` and ``tweet_text``. Returns the updated
-    word counts with each place's tweet count, read back from storage.
+    ``new_rows`` needs ``file_name``, ``place_name`` and ``tweet_text``. The
+    names of the files that a model has counted are stored with it, and their
+    rows are skipped, so a file counts once however often it is offered.
+    Returns the updated word counts with each place's tweet count, read back
+    from storage.
     """
+    counted = read_if_present(spark, f"{model_path}/counted_files")
+    if counted is not None:
+        new_rows = new_rows.join(counted, "file_name", "left_anti")
     updated = update_model(nb.load(spark, model_path), new_rows)
     nb.save(updated, output_path)
+    names = new_rows.select("file_name").distinct()
+    names = names if counted is None else names.unionByName(counted)
+    names.write.mode("errorifexists").parquet(f"{output_path}/counted_files")
     return model_table(nb.load(spark, output_path))
 
 

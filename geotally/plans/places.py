@@ -81,7 +81,7 @@ def top_cities(tweets: DataFrame, k: int = 5, country_code: str = "US", place_ty
 
 
 def _cities(tweets: DataFrame) -> DataFrame:
-    return with_blank_strings(tweets).where(F.col("place_type") == "city")
+    return with_blank_strings(tweets.where(F.col("place_type") == "city"))
 
 
 def tweets_per_city_by_country(tweets: DataFrame) -> DataFrame:

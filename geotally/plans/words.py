@@ -38,7 +38,9 @@ def word_frequencies(tweets: DataFrame, stop_words: DataFrame, country_code: str
 
     Tokens shorter than ``min_chars`` code points and stop words are dropped.
     """
-    rows = with_blank_strings(tweets).where(F.col("country_code") == country_code)
+    # A missing code counts as '', so only the search for '' must look at both.
+    code = F.col("country_code") if country_code else F.coalesce("country_code", F.lit(""))
+    rows = with_blank_strings(tweets.where(code == country_code))
     return busiest_first(counted_words(rows, stop_words, min_chars), "word_count", "word")
 
 
@@ -57,7 +59,7 @@ def top_words_per_city(
     are at most ``cities`` rows, so they are broadcast to the semi-join.
     """
     t = with_blank_strings(tweets)
-    chosen = top_k(count_by(us_cities(t), ["place_name"]), cities, "tweet_count", "place_name", "city_rank")
+    chosen = top_k(count_by(with_blank_strings(us_cities(tweets)), ["place_name"]), cities, "tweet_count", "place_name", "city_rank")
     rows = t.join(F.broadcast(chosen.select("place_name")), "place_name", "left_semi")
     return _top_words(counted_words(rows, stop_words, min_chars, ("place_name",)), "place_name", words)
 
@@ -164,7 +166,9 @@ def approx_top_words(
     word below ``(support - error) * T`` is returned. Each partition keeps at
     most ``ceil(1 / error)`` counters (see :mod:`geotally.operators.heavy_hitters`).
     """
-    rows = with_blank_strings(tweets).where(F.col("country_code") == country_code)
+    # A missing code counts as '', so only the search for '' must look at both.
+    code = F.col("country_code") if country_code else F.coalesce("country_code", F.lit(""))
+    rows = with_blank_strings(tweets.where(code == country_code))
     kept = report_tokens(rows, stop_words, min_chars)
     items = frequent_items(kept, "word", capacity=int(round(1 / error)))
     # T, the kept occurrences, as a scalar subquery counted on the JVM side.

@@ -42,26 +42,6 @@ def read_geo_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, GEO_TWEETS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Tokenising and classifying cost far more per row than reading, but a
-    table stored as a few large Parquet row groups is read by that many tasks
-    only. Such a scan is redistributed round-robin over all cores before the
-    per-row work; a large table already has more splits than cores and is
-    returned unchanged. Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_tweets_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tweet table for jobs that tokenise every text (see :func:`spread`)."""
-    return spread(read_geo_tweets(spark, tables_dir))
-
-
 def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED_LINES)
 

@@ -12,8 +12,8 @@ Exactly once: Spark's checkpoint replays an unfinished batch with the same
 id and the same rows; a batch already recorded is skipped, and the rows of
 an unrecorded attempt are never read. A running report is the sum of its
 recorded deltas, so no state grows in the stream itself and a hot key is
-combined map-side in every batch. A delivery is expected to arrive within
-one micro-batch (one landing file per delivered file).
+combined map-side in every batch. A delivery may span micro-batches: later
+ones add the lines that are still missing.
 """
 
 from __future__ import annotations
@@ -36,14 +36,14 @@ Delta = Callable[[DataFrame], DataFrame]
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed-line Parquet files arriving in ``source`` (a folder, or one file) as a stream."""
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
+    # Folder names such as date=... below the source are not columns of the feed.
+    reader = spark.readStream.schema(FEED_LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.rstrip("/").endswith(".parquet"):
-        # A single file: watch its folder for files of that name.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    # Spark watches a plain path only if it is a folder. A pattern that matches
+    # nothing but the path itself stands for a file just as well.
+    path = source.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 # Per-batch deltas of the running reports, as functions of the loaded tweets.
@@ -140,8 +140,10 @@ def run_feed_stream(
         log = loaded_files(spark, root)
         if log is not None and log.where(F.col("load_id") == batch_id).limit(1).count() > 0:
             return  # already recorded by an earlier attempt
-        deliveries = pending_deliveries(spark, batch, root)
-        load_deliveries(spark, batch, root, batch_id, deliveries, derived)
+        batch = batch.persist()
+        deliveries = pending_deliveries(spark, batch, root, in_parts=True)
+        load_deliveries(spark, batch, root, batch_id, deliveries, derived, in_parts=True)
+        batch.unpersist()
 
     writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
