@@ -131,4 +131,5 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: in
     """``docs`` without the documents that share a window of words with a benchmark item."""
     hits = benchmark_hits(docs, benchmark, window).where("n_hit > 0")
     same = F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.xxhash64("text") == F.col("_hit_text"))
-    return docs.join(hits.select(F.col("doc_id").alias("_hit_id"), F.col("text_hash").alias("_hit_text")), same, "left_anti")
+    # Both sides grow with the corpus, so they are shuffled at every size.
+    return docs.hint("merge").join(hits.select(F.col("doc_id").alias("_hit_id"), F.col("text_hash").alias("_hit_text")), same, "left_anti")

@@ -187,4 +187,5 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest id."""
     dropped = near_duplicate_groups(docs, width, percent).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Both sides grow with the corpus, so they are shuffled at every size.
+    return docs.hint("merge").join(dropped, "doc_id", "left_anti").select(*docs.columns)
