@@ -52,7 +52,12 @@ class PieceModel:
             else:
                 self._ids[piece], self._scores[piece] = i, processor.get_score(i)
                 self._texts.append(piece.replace(MARK, " ").encode())
-        self._longest = max(map(len, self._ids))
+        self._codes = {piece: self._code(i) for piece, i in self._ids.items()}
+        # For the last two characters of a piece, the lengths that such pieces have.
+        lengths: dict[str, set[int]] = {}
+        for piece in self._ids:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self._lengths = {end: sorted(found) for end, found in lengths.items()}
         self._apart: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
 
@@ -71,31 +76,33 @@ class PieceModel:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def _stay_apart(self, before: str, piece: str) -> bool:
-        pair = (before, piece)
-        if pair not in self._apart:
-            if len(self._apart) > 2 * CACHED_WORDS:
-                self._apart.clear()
-            self._apart[pair] = self._merged(before + piece) == [p for p in pair if p]
-        return self._apart[pair]
+        if len(self._apart) > 2 * CACHED_WORDS:
+            self._apart.clear()
+        self._apart[before, piece] = apart = self._merged(before + piece) == [p for p in (before, piece) if p]
+        return apart
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in sorted order, each from where it parts from the one before."""
         last, codes = [""], [b""]
         before = ""
+        code_of, lengths, known = self._codes, self._lengths, self._apart
         for word in sorted(words):
             if word.startswith(MARK * 2):  # runs of marks merge by equal scores, for which the order counts
                 parts = self._merged(word)
-                self._words[word] = b"".join(self._fallback(p) if p not in self._ids else self._code(self._ids[p]) for p in parts)
+                self._words[word] = b"".join(code_of[p] if p in code_of else self._fallback(p) for p in parts)
                 continue
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :], codes[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self._longest), end):
-                    piece = word[start:end]
-                    if piece in self._ids and self._stay_apart(last[start], piece):
-                        last.append(piece)
-                        codes.append(codes[start] + self._code(self._ids[piece]))
-                        break
+                for length in (*lengths.get(word[max(end - 2, 0) : end], ()), 1):
+                    piece = word[max(end - length, 0) : end]
+                    if piece in code_of:
+                        previous = last[end - len(piece)]
+                        apart = known.get((previous, piece))
+                        if apart or apart is None and self._stay_apart(previous, piece):
+                            last.append(piece)
+                            codes.append(codes[end - len(piece)] + code_of[piece])
+                            break
                 else:  # a character that no piece has
                     last.append("")
                     codes.append(codes[end - 1] + self._fallback(word[end - 1]))
