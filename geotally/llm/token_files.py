@@ -38,8 +38,8 @@ class Encoder:
     """Token ids of texts as little-endian bytes, each word encoded once.
 
     A tokenizer that drops white space and never joins words gives a text the
-    ids of its words one after another; those are kept, up to ``CACHED_WORDS``.
-    Others encode whole texts.
+    ids of its words one after another; those are kept, up to ``CACHED_WORDS``,
+    in lower case if the tokenizer ignores case. Others encode whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -47,6 +47,9 @@ class Encoder:
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._words = _Words(self._encode)
         self._by_word = self._encode(b"a b\n a") == b"".join(map(self._encode, (b"a", b"b", b"a")))
+        # Texts with marks of special tokens keep their capitals: those are matched as they stand.
+        self._lowers = self._encode(b"AbC") == self._encode(b"abc")
+        self._marks = tuple({t.content.encode()[:1] for t in self._tokenizer.get_added_tokens_decoder().values()})
 
     def _encode(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
@@ -57,6 +60,8 @@ class Encoder:
             return self._encode(text)
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
+        if self._lowers and not any(mark in text for mark in self._marks):
+            text = text.lower()
         return b"".join(map(self._words.__getitem__, text.split()))
 
 
