@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -31,6 +32,10 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 400
 CACHED_WORDS = 800_000
 _NO_ID = -(2**63)
+_AFTER_LETTER = re.compile(rb"(?<=[a-z])(?=[!-@[-`{-~])")
+_LETTERS = bytes(range(97, 123))
+#: Texts that have equal ids if a tokenizer ignores case and parts letters from the ASCII signs after them.
+_SAME_IF_PLAIN = [(b"AbC", b"abc"), *((b"ab%cab" % sign, b"ab %cab" % sign) for sign in range(33, 127) if not chr(sign).isalpha())]
 _SHARD = "range int, number int, before long, n_tokens long, width int, dictionary_hash string, doc_ids binary, sizes binary, offsets binary, frames binary"
 
 
@@ -38,30 +43,44 @@ class Encoder:
     """Token ids of texts as little-endian bytes, each word encoded once.
 
     A tokenizer that drops white space and never joins words gives a text the
-    ids of its words one after another; those are kept, up to ``CACHED_WORDS``,
-    in lower case if the tokenizer ignores case. Others encode whole texts.
+    ids of its words one after another; those are kept, up to ``CACHED_WORDS``.
+    If it also ignores case and parts words from punctuation, letters and the
+    punctuation after them are kept apart, in lower case, and plain words skip
+    its normalisation and splitting. Other tokenizers encode whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._words = _Words(self._encode)
+        self._model = self._tokenizer.model
+        self._words = _Words(self._encode_word)
+        self._plain = False
         self._by_word = self._encode(b"a b\n a") == b"".join(map(self._encode, (b"a", b"b", b"a")))
-        # Texts with marks of special tokens keep their capitals: those are matched as they stand.
-        self._lowers = self._encode(b"AbC") == self._encode(b"abc")
+        # Texts with marks of special tokens stay as they are: those are matched as they stand.
+        self._plain = self._by_word and all(self._encode(a) == self._encode(b) for a, b in _SAME_IF_PLAIN)
+        self._plain = self._plain and self._merge(_LETTERS) == self._encode(_LETTERS)
         self._marks = tuple({t.content.encode()[:1] for t in self._tokenizer.get_added_tokens_decoder().values()})
 
-    def _encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+    def _bytes(self, ids: list[int]) -> bytes:
         return array("H" if self.width == 2 else "I", ids).tobytes()
 
+    def _encode(self, text: bytes) -> bytes:
+        return self._bytes(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def _merge(self, word: bytes) -> bytes:
+        """Ids of a word that needs neither normalising nor splitting."""
+        return self._bytes([token.id for token in self._model.tokenize(word.decode())])
+
+    def _encode_word(self, word: bytes) -> bytes:
+        return self._merge(word) if self._plain and word.isalpha() and word.islower() else self._encode(word)
+
     def encode(self, text: bytes) -> bytes:
         if not self._by_word:
             return self._encode(text)
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
-        if self._lowers and not any(mark in text for mark in self._marks):
-            text = text.lower()
+        if self._plain and not any(mark in text for mark in self._marks):
+            text = _AFTER_LETTER.sub(b" ", text.lower())
         return b"".join(map(self._words.__getitem__, text.split()))
 
 
