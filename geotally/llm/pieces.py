@@ -16,6 +16,7 @@ crosses from a word into the next mark, so words are encoded one by one.
 from __future__ import annotations
 
 import functools
+import math
 import os
 import re
 
@@ -32,6 +33,14 @@ CACHED_WORDS = 800_000
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
 
 
+def _marked_words(text: str) -> list[str]:
+    """The words of a text, each with the marks before it, and its line breaks; some may be empty."""
+    marked = MARK + text.replace(" ", MARK)
+    if MARK * 2 in marked:
+        return _WORDS.findall(marked)
+    return marked.replace(MARK, " " + MARK).replace("\n", " \n ").split(" ")
+
+
 class PieceModel:
     """A SentencePiece byte-pair model with byte fallback and unchanged input."""
 
@@ -59,26 +68,53 @@ class PieceModel:
             lengths.setdefault(piece[-2:], set()).add(len(piece))
         self._lengths = {end: sorted(found) for end, found in lengths.items()}
         self._apart: dict[tuple[str, str], bool] = {}
+        self._halves: dict[str, tuple[str, str] | None] = {}
         self._words: dict[str, bytes] = {}
 
     @staticmethod
     def _code(i: int) -> bytes:
         return i.to_bytes(4, "little")
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short string: merge the best-scored neighbours, the leftmost of equals, until none fit."""
+    def _merged(self, text: str, left: int = 1) -> list[str]:
+        """The pieces of a short string: merge the best-scored neighbours, the leftmost of equals, until none fit or ``left`` are left."""
         parts = list(text)
-        while True:
+        while len(parts) > left:
             scored = [(self._scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._scores]
             if not scored:
                 return parts
             i = -max(scored)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def _merged_from(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces that merge into this one last; none if merging its characters gives other pieces."""
+        if piece not in self._halves:
+            halves = self._merged(piece, 2)
+            self._halves[piece] = (halves[0], halves[1]) if len(halves) == 2 and piece in self._scores else None
+        return self._halves[piece]
 
     def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging ``before + piece`` ends with these two pieces.
+
+        Undoes their merges, the last first. At each step the pieces that then
+        met must not have had a better merge with each other than the one undone.
+        """
+        scores, undone, first = self._scores, -math.inf, False
+        left, right = before, piece
+        apart = len(piece) == 1 or self._merged_from(piece) is not None
+        while apart and left:
+            across = scores.get(left + right, -math.inf)
+            if across > undone or first and across == undone:
+                apart = False
+            elif len(right) > 1 and (len(left) == 1 or scores[right] <= scores[left]):
+                undone, first, right = scores[right], True, self._merged_from(right)[0]
+            elif len(left) > 1:
+                undone, first, left = scores[left], False, self._merged_from(left)[1]
+            else:
+                break
         if len(self._apart) > 2 * CACHED_WORDS:
             self._apart.clear()
-        self._apart[before, piece] = apart = self._merged(before + piece) == [p for p in (before, piece) if p]
+        self._apart[before, piece] = apart
         return apart
 
     def _learn(self, words: list[str]) -> None:
@@ -114,7 +150,7 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
-        split = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        split = [_marked_words(t) if t else [] for t in texts]
         distinct = set().union(*split)
         new = distinct.difference(self._words)
         if len(self._words) + len(new) > CACHED_WORDS:
