@@ -3,6 +3,12 @@
     spark-submit --py-files geotally.zip -m geotally top_words_per_city /data/tweets /out/top_words
     python -m geotally --list
 
+Tweets in tab-separated files are imported into a tables folder first, and a
+text file can be classified against it:
+
+    python -m geotally import_tweets /data/tweets --tweets tweets.tsv --stop-words stop_words.txt
+    python -m geotally classify_text_file /data/tweets /out/places --texts texts.txt
+
 The tables folder holds ``geo_tweets``, ``tweet_feed_lines``, ``stop_words``
 and ``query_texts`` as Parquet. The output folder must not exist.
 """
@@ -14,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from geotally.jobs import classify, feed, reports, streams
+from geotally.jobs import classify, feed, reports, streams, text_files
 from geotally.session import configure
 from geotally.sinks.tsv import write_tsv
 
@@ -38,14 +44,26 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder of the Parquet tables")
     parser.add_argument("output", nargs="?", help="folder for the TSV report; omitted: print the rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--tweets", help="import_tweets: tab-separated tweet file or folder")
+    parser.add_argument("--stop-words", help="import_tweets: file with one stop word a line")
+    parser.add_argument("--skip-malformed", action="store_true", help="import_tweets: leave malformed lines out")
+    parser.add_argument("--texts", help="classify_text_file: file with one text a line")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(registry)))
+        print("\n".join(sorted([*registry, "import_tweets", "classify_text_file"])))
         return 0
-    if args.job not in registry or not args.tables_dir:
-        parser.error("give a job from --list and a tables folder")
+    known = args.job in registry or args.job == "import_tweets" and args.tweets or args.job == "classify_text_file" and args.texts and args.output
+    if not known or not args.tables_dir:
+        parser.error("give a job from --list, a tables folder and the files that the job reads and writes")
     spark = configure(SparkSession.builder.appName(f"geotally-{args.job}")).getOrCreate()
+    if args.job == "import_tweets":
+        on_malformed = "drop" if args.skip_malformed else "fail"
+        text_files.import_tweets(spark, args.tweets, args.tables_dir, args.stop_words, on_malformed)
+        return 0
+    if args.job == "classify_text_file":
+        text_files.classify_text_file(spark, args.tables_dir, args.texts, args.output)
+        return 0
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
         write_tsv(result, args.output, single_file=False)
