@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.llm.columns import BatchFunction, texts_of, with_computed
+from geotally.llm.storage import hashed_sample
 from geotally.llm.wordhash import chunks
 
 SEGMENT, UNITS = 64, 8
@@ -179,7 +180,7 @@ def fit_language_model(labelled: DataFrame) -> ByteNetwork:
     time at every size of the corpus.
     """
     usable = labelled.where((F.length("text") > 0) & F.col("lang").isNotNull())
-    sample = usable.orderBy(F.xxhash64("doc_id"), "text").select("text", "lang").limit(SAMPLE_DOCS).collect()
+    sample = hashed_sample(usable.select("doc_id", "text", "lang"), SAMPLE_DOCS)
     return train([r["text"].encode() for r in sample], [r["lang"] for r in sample])
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.llm.columns import BatchFunction, texts_of, with_computed
+from geotally.llm.storage import hashed_sample
 from geotally.llm.wordhash import chunks, words_of
 
 SAMPLE_DOCS = 3000
@@ -133,7 +134,7 @@ def fit_quality_model(labelled: DataFrame) -> LineModel:
     so training takes the same time at every size of the corpus.
     """
     usable = labelled.where((F.length("text") > 0) & F.col("quality").isNotNull())
-    sample = usable.orderBy(F.xxhash64("doc_id"), "text").select("text", "quality").limit(SAMPLE_DOCS).collect()
+    sample = hashed_sample(usable.select("doc_id", "text", "quality"), SAMPLE_DOCS)
     return train([r["text"].encode() for r in sample], [int(r["quality"]) for r in sample])
 
 
