@@ -3,7 +3,11 @@
 A text is hashed in overlapping grams of ``GRAM`` characters. In every window
 of ``WINDOW`` grams the smallest hash is kept, the rightmost where several are
 equal, with its position. Two texts that share a passage of ``GRAM + WINDOW - 1``
-characters therefore share a hash, wherever the passage stands.
+characters therefore share a hash, wherever the passage stands. Short texts get
+a smaller window, so that several of their hashes are kept and some outlast an
+edit; a smaller window keeps all that a larger one does, so the rule still holds.
+Texts of less than two grams' length also keep all their grams of ``SHORT_GRAM``
+characters, as an edit may leave no longer one whole.
 """
 
 from __future__ import annotations
@@ -19,7 +23,9 @@ from pyspark.sql import functions as F
 from geotally.llm.storage import partitions
 from geotally.llm.wordhash import RunHashes, anchors
 
-GRAM, WINDOW = 9, 56
+GRAM, WINDOW, SHORT_GRAM = 9, 56, 3
+#: A text has at least so many windows' lengths of grams, if it has as many grams.
+LEAST_WINDOWS = 8
 _NO_ID = -(2**63)
 _RECORD = np.dtype([("hash", ">u4"), ("gap", "u1")])
 RESULT = (
@@ -31,15 +37,21 @@ RESULT = (
 def winnow(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Kept hashes (32 bits) and their positions, for a text given as code points.
 
-    A text shorter than a gram is one gram, and one shorter than a window is
-    one window. An empty text has no hashes.
+    A text shorter than a gram is one gram. An empty text has no hashes.
     """
     if not len(points):
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    grams = RunHashes(points.astype(np.uint64) + np.uint64(1)).every(min(GRAM, len(points)))
-    chosen = anchors(grams, min(WINDOW, len(grams)))
+    runs = RunHashes(points.astype(np.uint64) + np.uint64(1))
+    grams = runs.every(min(GRAM, len(points)))
+    chosen = anchors(grams, min(WINDOW, max(len(grams) // LEAST_WINDOWS, 1)))
     chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])]
-    return (grams[chosen] >> np.uint64(32)).astype(np.uint32), chosen
+    kept = grams[chosen]
+    if SHORT_GRAM < len(points) < 2 * GRAM:
+        short = runs.every(SHORT_GRAM)
+        kept, chosen = np.append(kept, short), np.append(chosen, np.arange(len(short)))
+        order = np.argsort(chosen, kind="stable")
+        kept, chosen = kept[order], chosen[order]
+    return (kept >> np.uint64(32)).astype(np.uint32), chosen
 
 
 def encoded(hashes: np.ndarray, positions: np.ndarray) -> str:

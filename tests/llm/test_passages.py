@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geotally.llm.components import connected_components
 from geotally.llm.decontamination import benchmark_hits, without_benchmark_passages
-from geotally.llm.fingerprints import GRAM, WINDOW, fingerprints_after_edit, winnow, _points
+from geotally.llm.fingerprints import GRAM, WINDOW, fingerprints_after_edit, likeness, winnow, _points
 from geotally.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from geotally.llm.repeated_passages import without_repeated_passages
 
@@ -146,3 +146,12 @@ def test_texts_that_share_a_long_passage_share_a_hash():
         shared = draw(GRAM + WINDOW - 1)
         first, second = (winnow(_points(draw(rng.randint(0, 300)) + shared + draw(rng.randint(0, 300))))[0] for _ in range(2))
         assert set(first.tolist()) & set(second.tolist())
+
+
+def test_short_texts_keep_a_hash_when_their_last_quarter_changes():
+    rng = random.Random(5)
+    draw = lambda n: "".join(rng.choices("abcdefgh ", k=n)).encode()
+    for size in [*range(4, 80)] * 5:
+        text, cut = draw(size), size // 4
+        before, after = (winnow(_points(t))[0] for t in (text, text[: size - cut] + draw(cut).upper()))
+        assert likeness(before, after) > 0, size
