@@ -2,14 +2,18 @@
 
 The automaton knows every run of words that occurs in any template. Reading a
 text word by word, it tells at each word how long a run ending there is known
-(the matching statistics). Runs that can't be extended are placed in their
-templates and chained in template order; the share of a template's words that
-a chain covers says how much of the notice the text holds, even if it is
-reworded, cut or interrupted in places.
+(the matching statistics). Within the known runs, each template has matches of
+its own, which end where that template goes on with another word. They are
+chained in template order; the share of a template's words that a chain covers
+says how much of the notice the text holds, even if it is reworded, cut or
+interrupted in places.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+from typing import NamedTuple
+
 import pyarrow as pa
 import numpy as np
 from pyspark.sql import DataFrame
@@ -52,12 +56,20 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_CLEAN).split()
 
 
+class Chain(NamedTuple):
+    """Matches of one template in its order: their words in all, and ``(text start, text end, template start, template end)`` of each."""
+
+    template: int
+    covered: int
+    spans: list[tuple[int, int, int, int]]
+
+
 class TemplateAutomaton:
     """A generalised suffix automaton over the words of several templates."""
 
     def __init__(self, templates: list[tuple[str, list[bytes]]]) -> None:
         self.labels = [label for label, _ in templates]
-        self.sizes = [len(t) for _, t in templates]
+        self.templates = [t for _, t in templates]
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         ends: list[set[tuple[int, int]]] = [set()]
@@ -69,6 +81,7 @@ class TemplateAutomaton:
         for state in sorted(range(1, len(self.next)), key=lambda s: -self.length[s]):
             ends[self.link[state]] |= ends[state]
         self.ends = [sorted(e) for e in ends]
+        self.matches = lru_cache(1 << 12)(self._matches)
 
     def _new(self, length: int, link: int, edges: dict[bytes, int], ends: list) -> int:
         self.next.append(edges)
@@ -114,20 +127,62 @@ class TemplateAutomaton:
             found.append((start + len(text), length, state))
         return found
 
-    def covered(self, runs: list[tuple[int, int, int]]) -> list[float]:
-        """For each template, the largest share of its words that one chain of runs covers."""
-        best = [0] * len(self.sizes)
-        open_chains: dict[int, tuple[int, int, int]] = {}
-        for end, length, state in runs:
-            for number, at in self.ends[state]:
-                text_end, template_end, total = open_chains.get(number, (-MAX_GAP, 0, 0))
-                begin = max(at - length, template_end)
-                follows = end - length - text_end <= MAX_GAP and begin < at and at > template_end
-                total = total + at - begin if follows else length
-                if follows or total >= best[number] or end - text_end > MAX_GAP:
-                    open_chains[number] = (end, at, total)
-                best[number] = max(best[number], total)
-        return [b / size for b, size in zip(best, self.sizes)]
+    def _matches(self, run: tuple[bytes, ...]) -> list[tuple[int, int, int, int]]:
+        """Every template's longest matches within a known run, as ``(template, end, length, template end)``."""
+        found, state = [], 0
+        for end, word in enumerate(run, 1):
+            state = self.next[state][word]
+            at, length = state, end
+            while length >= MIN_RUN:
+                for number, place in self.ends[at]:
+                    template = self.templates[number]
+                    grows_left = length < min(end, place) and template[place - length - 1] == run[end - length - 1]
+                    grows_right = end < len(run) and place < len(template) and template[place] == run[end]
+                    if not grows_left and not grows_right:
+                        found.append((number, end, length, place))
+                at = self.link[at]
+                length = self.length[at]
+        return found
+
+    def chains(self, text: list[bytes], runs: list[tuple[int, int, int]]) -> list[Chain]:
+        """Chains of matches that don't overlap others of their template, those that cover most first."""
+        matches: dict[int, set[tuple[int, int, int]]] = {}
+        for run_end, run_length, _ in runs:
+            start = run_end - run_length
+            for number, end, length, place in self.matches(tuple(text[start:run_end])):
+                matches.setdefault(number, set()).add((start + end, length, place))
+        return [chain for number, own in matches.items() for chain in _chained(number, sorted(own))]
+
+
+def _chained(template: int, matches: list[tuple[int, int, int]]) -> list[Chain]:
+    """Chains of a template's matches ``(text end, length, template end)``, which are in order."""
+    totals, before = [], []
+    for j, (end, length, place) in enumerate(matches):
+        total, previous = length, -1
+        for i in range(j - 1, -1, -1):
+            old_end, _, old_place = matches[i]
+            if end - length - old_end > MAX_GAP:
+                break
+            if old_end < end and old_place < place:
+                new = min(length, end - old_end, place - old_place)
+                if totals[i] + new > total:
+                    total, previous = totals[i] + new, i
+        totals.append(total)
+        before.append(previous)
+    chains: list[Chain] = []
+    used, taken = np.zeros(len(matches), bool), np.zeros(matches[-1][0], bool)
+    for last in sorted(range(len(matches)), key=lambda j: -totals[j]):
+        spans, j = [], last
+        while j >= 0 and not used[j]:
+            used[j] = True
+            end, length, place = matches[j]
+            new = totals[j] - (totals[before[j]] if before[j] >= 0 else 0)
+            spans.append((end - new, end, place - new, place))
+            j = before[j]
+        if spans and j < 0 and not taken[spans[-1][0] : spans[0][1]].any():
+            taken[spans[-1][0] : spans[0][1]] = True
+            chains.append(Chain(template, totals[last], spans[::-1]))
+    return chains
 
 
 def _scanner() -> BatchFunction:
@@ -155,8 +210,9 @@ def _scanner() -> BatchFunction:
                     if stretch[i : i + len(phrase)] == phrase:
                         places.append(low + i)
                         base.add(label)
-        shares = automaton.covered(runs)
-        labels = base | {label for label, share in zip(automaton.labels, shares) if share >= MIN_COVERED}
+        chains = automaton.chains(found, runs)
+        shares = [c.covered / len(automaton.templates[c.template]) for c in chains]
+        labels = base | {automaton.labels[c.template] for c, share in zip(chains, shares) if share >= MIN_COVERED}
         return (
             len(found),
             len(places),
@@ -164,7 +220,7 @@ def _scanner() -> BatchFunction:
             max(places, default=None),
             ",".join(sorted(base)),
             ",".join(sorted(labels)),
-            max(shares),
+            max(shares, default=0.0),
         )
 
     def compute(batch: pa.RecordBatch) -> dict:
