@@ -12,6 +12,7 @@ interrupted in places.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,28 +24,46 @@ from geotally.llm.columns import BatchFunction, texts_of, with_computed
 #: Phrases whose every occurrence is counted, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening words of well-known notices, by label.
-TEMPLATES = {
+_GNU = (
+    "this {thing} is free software you can redistribute it and or modify it under the terms of the gnu {name}general public "
+    "license as published by the free software foundation"
+)
+_GNU_VERSION = _GNU + (
+    " either version {version} of the license or at your option any later version this {thing} is distributed in the hope that it "
+    "will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular "
+    "purpose see the gnu {name}general public license for more details"
+)
+_GNU_LICENCES = {
+    "gpl": ("", ["1", "2", "3"]),
+    "lgpl": ("LESSER ", ["2 1", "3"]),
+    "agpl": ("AFFERO ", ["3"]),
+}
+
+#: Well-known notices, by label. A text must have the words in capitals and the numbers: they tell licences apart.
+NOTICES = {
     "mit": [
-        "released under the mit license",
+        "released under the MIT license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
         "documentation files the software to deal in the software without restriction",
     ],
     "apache-2.0": [
-        "licensed under the apache license version 2 0",
-        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    ],
-    "gpl-3.0": [
-        "this work is licensed under the gnu general public license version 3",
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-        "license as published by the free software foundation",
+        "licensed under the APACHE license version 2 0",
+        "licensed under the APACHE license version 2 0 the license you may not use this file except in compliance with the license",
     ],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that"],
-    "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
-    "cc-by-nc": ["licensed under cc by nc 4 0"],
-    "cc-by-sa": ["licensed under cc by sa 4 0"],
+    "mpl-2.0": ["this source code form is subject to the terms of the MOZILLA public license v 2 0"],
     "reserved": ["all rights reserved"],
 }
+for _kind in ("", "nc", "sa", "nd", "nc sa", "nc nd"):
+    NOTICES["-".join(["cc-by", *_kind.split()])] = [f"licensed under CC BY {_kind.upper()}"]
+for _label, (_name, _versions) in _GNU_LICENCES.items():
+    _things = ("program", "library")
+    NOTICES[_label] = [f"licensed under the gnu {_name}GENERAL public license", *(_GNU.format(thing=t, name=_name) for t in _things)]
+    for _version in _versions:
+        NOTICES[f"{_label}-{_version.replace(' ', '.') if ' ' in _version else _version + '.0'}"] = [
+            f"licensed under the gnu {_name}GENERAL public license version {_version}",
+            *(_GNU_VERSION.format(thing=t, name=_name, version=_version) for t in _things),
+        ]
 MIN_RUN, MAX_GAP, MIN_COVERED = 2, 12, 0.75
 
 _WORD = set(b"0123456789abcdefghijklmnopqrstuvwxyz") | set(range(128, 256))
@@ -185,9 +204,28 @@ def _chained(template: int, matches: list[tuple[int, int, int]]) -> list[Chain]:
     return chains
 
 
+def _best(chains: list[Chain], n_words: int) -> list[Chain]:
+    """Without the chains that overlap one covering more words: a passage is credited to what explains most of it."""
+    kept, taken = [], np.zeros(n_words, bool)
+    for _, equal in groupby(sorted(chains, key=lambda c: -c.covered), lambda c: c.covered):
+        free = [c for c in equal if not taken[c.spans[0][0] : c.spans[-1][1]].any()]
+        for chain in free:
+            taken[chain.spans[0][0] : chain.spans[-1][1]] = True
+        kept += free
+    return kept
+
+
 def _scanner() -> BatchFunction:
-    templates = [(label, t.encode().split()) for label, texts in TEMPLATES.items() for t in texts]
+    notices = [(label, t.split()) for label, texts in NOTICES.items() for t in texts]
+    templates = [(label, [w.lower().encode() for w in t]) for label, t in notices]
+    telling = [[i for i, w in enumerate(t) if w.isupper() or w.isdigit()] for _, t in notices]
     automaton = TemplateAutomaton(templates)
+
+    def holds(chain: Chain) -> bool:
+        """Whether a chain covers enough of its notice, and all words that tell it from others."""
+        enough = chain.covered >= MIN_COVERED * len(automaton.templates[chain.template])
+        return enough and all(any(low <= i < high for _, _, low, high in chain.spans) for i in telling[chain.template])
+
     phrases = [(p.encode().split(), label) for p, label in PHRASES.items()]
     known = set().union(*(t for _, t in templates), *(p for p, _ in phrases))
     starts: dict[bytes, list[tuple[list[bytes], str]]] = {}
@@ -212,7 +250,7 @@ def _scanner() -> BatchFunction:
                         base.add(label)
         chains = automaton.chains(found, runs)
         shares = [c.covered / len(automaton.templates[c.template]) for c in chains]
-        labels = base | {automaton.labels[c.template] for c, share in zip(chains, shares) if share >= MIN_COVERED}
+        labels = base | {automaton.labels[c.template] for c in _best([c for c in chains if holds(c)], len(found))}
         return (
             len(found),
             len(places),
@@ -239,8 +277,9 @@ def with_licences(docs: DataFrame) -> DataFrame:
     ``n_base`` counts the places of :data:`PHRASES`, ``first_word`` and
     ``last_word`` are the smallest and largest word they start at (null without
     any), and ``base_labels`` names them. ``labels`` adds the notices of which at
-    least three quarters are covered, and ``score`` is the largest covered
-    share of any. Labels are distinct, sorted and joined by commas. A null text
+    least three quarters are covered, with all words that tell licences apart;
+    of notices that overlap, the one with most words covered. ``score`` is the
+    largest covered share of any. Labels are distinct, sorted and joined by commas. A null text
     has no words. The new columns replace those of the same names.
     """
     fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
