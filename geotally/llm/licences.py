@@ -7,12 +7,16 @@ its own, which end where that template goes on with another word. They are
 chained in template order; the share of a template's words that a chain covers
 says how much of the notice the text holds, even if it is reworded, cut or
 interrupted in places.
+
+The templates are short notices (:data:`NOTICES`), the full texts in the folder
+``licence_texts``, and any others that a caller has.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,7 +35,8 @@ _GNU = (
 _GNU_VERSION = _GNU + (
     " either version {version} of the license or at your option any later version this {thing} is distributed in the hope that it "
     "will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular "
-    "purpose see the gnu {name}general public license for more details"
+    "purpose see the gnu {name}general public license for more details you should have received a copy of the gnu {name}general "
+    "public license along with this {thing} if not see https www gnu org licenses"
 )
 _GNU_LICENCES = {
     "gpl": ("", ["1", "2", "3"]),
@@ -65,6 +70,8 @@ for _label, (_name, _versions) in _GNU_LICENCES.items():
             *(_GNU_VERSION.format(thing=t, name=_name, version=_version) for t in _things),
         ]
 MIN_RUN, MAX_GAP, MIN_COVERED = 2, 12, 0.75
+#: Full texts hold most runs of a few common words, so theirs must be longer; so many words in a chain are no chance match.
+TEXT_RUN, PASSAGE = 4, 40
 
 _WORD = set(b"0123456789abcdefghijklmnopqrstuvwxyz") | set(range(128, 256))
 _CLEAN = bytes(b if b in _WORD else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -84,9 +91,9 @@ class Chain(NamedTuple):
 
 
 class TemplateAutomaton:
-    """A generalised suffix automaton over the words of several templates."""
+    """A generalised suffix automaton over the words of several templates; those after the first ``n_notices`` are full texts."""
 
-    def __init__(self, templates: list[tuple[str, list[bytes]]]) -> None:
+    def __init__(self, templates: list[tuple[str, list[bytes]]], n_notices: int | None = None) -> None:
         self.labels = [label for label, _ in templates]
         self.templates = [t for _, t in templates]
         self.next: list[dict[bytes, int]] = [{}]
@@ -100,6 +107,8 @@ class TemplateAutomaton:
         for state in sorted(range(1, len(self.next)), key=lambda s: -self.length[s]):
             ends[self.link[state]] |= ends[state]
         self.ends = [sorted(e) for e in ends]
+        n_notices = len(templates) if n_notices is None else n_notices
+        self.notice_ends = [[e for e in own if e[0] < n_notices] for own in self.ends]
         self.matches = lru_cache(1 << 12)(self._matches)
 
     def _new(self, length: int, link: int, edges: dict[bytes, int], ends: list) -> int:
@@ -153,7 +162,7 @@ class TemplateAutomaton:
             state = self.next[state][word]
             at, length = state, end
             while length >= MIN_RUN:
-                for number, place in self.ends[at]:
+                for number, place in (self.ends if length >= TEXT_RUN else self.notice_ends)[at]:
                     template = self.templates[number]
                     grows_left = length < min(end, place) and template[place - length - 1] == run[end - length - 1]
                     grows_right = end < len(run) and place < len(template) and template[place] == run[end]
@@ -215,19 +224,34 @@ def _best(chains: list[Chain], n_words: int) -> list[Chain]:
     return kept
 
 
-def _scanner() -> BatchFunction:
-    notices = [(label, t.split()) for label, texts in NOTICES.items() for t in texts]
+def licence_texts() -> tuple[tuple[str, str], ...]:
+    """Label and full text of the licences in the folder ``licence_texts``."""
+    return tuple((p.stem, p.read_text(encoding="utf-8")) for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")))
+
+
+@lru_cache(2)
+def _automaton(texts: tuple[tuple[str, str], ...]) -> tuple[TemplateAutomaton, list[list[list[int]]]]:
+    """The automaton of all notices and ``texts``, and for each notice the places of each word that tells it from others."""
+    notices = [(label, t.split()) for label, own in NOTICES.items() for t in own]
+    telling = [[[i for i, v in enumerate(t) if v == w] for w in sorted(set(t)) if w.isupper() or w.isdigit()] for _, t in notices]
     templates = [(label, [w.lower().encode() for w in t]) for label, t in notices]
-    telling = [[i for i, w in enumerate(t) if w.isupper() or w.isdigit()] for _, t in notices]
-    automaton = TemplateAutomaton(templates)
+    full = [(label, found) for label, text in texts if (found := words(text.encode()))]
+    return TemplateAutomaton(templates + full, len(templates)), telling
+
+
+def _scanner(texts: tuple[tuple[str, str], ...]) -> BatchFunction:
+    automaton, telling = _automaton(texts)
 
     def holds(chain: Chain) -> bool:
-        """Whether a chain covers enough of its notice, and all words that tell it from others."""
-        enough = chain.covered >= MIN_COVERED * len(automaton.templates[chain.template])
-        return enough and all(any(low <= i < high for _, _, low, high in chain.spans) for i in telling[chain.template])
+        """Whether a chain covers enough of its template and, in a notice, all words that tell it from others."""
+        enough = MIN_COVERED * len(automaton.templates[chain.template])
+        if chain.template >= len(telling):
+            return chain.covered >= min(enough, PASSAGE)
+        covered = {i for _, _, low, high in chain.spans for i in range(low, high)}
+        return chain.covered >= enough and not any(covered.isdisjoint(places) for places in telling[chain.template])
 
     phrases = [(p.encode().split(), label) for p, label in PHRASES.items()]
-    known = set().union(*(t for _, t in templates), *(p for p, _ in phrases))
+    known = set().union(*automaton.templates, *(p for p, _ in phrases))
     starts: dict[bytes, list[tuple[list[bytes], str]]] = {}
     for phrase, label in phrases:
         starts.setdefault(phrase[0], []).append((phrase, label))
@@ -250,7 +274,9 @@ def _scanner() -> BatchFunction:
                         base.add(label)
         chains = automaton.chains(found, runs)
         shares = [c.covered / len(automaton.templates[c.template]) for c in chains]
-        labels = base | {automaton.labels[c.template] for c in _best([c for c in chains if holds(c)], len(found))}
+        notices = _best([c for c in chains if holds(c)], len(found))
+        labels = base | {automaton.labels[c.template] for c in notices}
+        spans = [dict(zip(_SPAN, (automaton.labels[c.template], *span))) for c in notices for span in c.spans]
         return (
             len(found),
             len(places),
@@ -259,6 +285,7 @@ def _scanner() -> BatchFunction:
             ",".join(sorted(base)),
             ",".join(sorted(labels)),
             max(shares, default=0.0),
+            sorted(spans, key=lambda s: (s["text_start"], s["label"])),
         )
 
     def compute(batch: pa.RecordBatch) -> dict:
@@ -268,19 +295,25 @@ def _scanner() -> BatchFunction:
     return compute
 
 
-_FIELDS = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+_FIELDS = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans")
+_SPAN = ("label", "text_start", "text_end", "template_start", "template_end")
 
 
-def with_licences(docs: DataFrame) -> DataFrame:
+def with_licences(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """``docs`` with the licence phrases and notices found in ``text``.
 
     ``n_base`` counts the places of :data:`PHRASES`, ``first_word`` and
     ``last_word`` are the smallest and largest word they start at (null without
     any), and ``base_labels`` names them. ``labels`` adds the notices of which at
-    least three quarters are covered, with all words that tell licences apart;
-    of notices that overlap, the one with most words covered. ``score`` is the
-    largest covered share of any. Labels are distinct, sorted and joined by commas. A null text
+    least three quarters are covered, with all words that tell licences apart,
+    and the full texts of which that share or a passage of ``PASSAGE`` words is;
+    of those that overlap, the one with most words covered. ``spans`` tells which
+    words of the text are which words of the notice or full text (ends are
+    exclusive). ``score`` is the largest covered share of any. ``texts`` adds
+    full texts (columns ``label`` and ``text``) to those known. Labels are distinct, sorted and joined by commas. A null text
     has no words. The new columns replace those of the same names.
     """
-    fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
-    return with_computed(docs, _scanner, fields)
+    fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+    fields += "spans array<struct<label string, text_start long, text_end long, template_start long, template_end long>>"
+    more = tuple((r["label"], r["text"]) for r in texts.select("label", "text").collect()) if texts is not None else ()
+    return with_computed(docs, partial(_scanner, licence_texts() + more), fields)

@@ -48,7 +48,7 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
-    return with_licences(read_documents(spark, tables_dir).select("doc_id", "text")).drop("text")
+    return with_licences(read_documents(spark, tables_dir).select("doc_id", "text")).drop("text", "spans")
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
