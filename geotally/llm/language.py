@@ -66,7 +66,7 @@ def _step(table: np.ndarray, gates: np.ndarray, column: np.ndarray, state: np.nd
 
 
 def _probabilities(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=0))
+    scores = np.exp(scores - scores.max(axis=0, initial=-np.inf))
     return scores / scores.sum(axis=0)
 
 
@@ -210,6 +210,11 @@ def with_language(docs: DataFrame, net: ByteNetwork, names: tuple[str, str] = ("
 
 
 def in_known_language(docs: DataFrame, net: ByteNetwork, least: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose text has a language with a probability of ``least`` or more."""
+    """The rows of ``docs`` whose text has a language with a probability of ``least`` or more.
+
+    A network that knows no language can't tell, so then every text with a letter stays.
+    """
+    if not len(net.languages):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = with_language(docs, net, ("_language", "_likelihood"))
     return judged.where((F.col("_language") != UNKNOWN) & (F.col("_likelihood") >= least)).select(*docs.columns)
