@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.llm.byte_pairs import with_decoded_bytes, with_token_ids
 from geotally.llm.decontamination import benchmark_hits
 from geotally.llm.fingerprints import fingerprints_after_edit
 from geotally.llm.language import fit_language_model, with_language
@@ -103,3 +104,15 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winnowed fingerprint of every document, before and after its last quarter is replaced."""
     return fingerprints_after_edit(read_documents(spark, tables_dir))
+
+
+def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of byte-pair tokens of every document, and digests of their ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = with_token_ids(read_documents(spark, tables_dir).select("doc_id", "text"), ranks).drop("text")
+    return with_decoded_bytes(encoded, ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
