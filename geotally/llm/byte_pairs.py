@@ -28,9 +28,11 @@ from geotally.llm.wordhash import chunks
 # Splits a text into contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a Python worker remembers at most.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 150_000
 # Bytes of the trees that are worked on together.
 TREE_BYTES = 1 << 24
+# Rows worked on together.
+BATCH_BYTES = 1 << 22
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -48,10 +50,7 @@ class BytePairs:
             raise ValueError(f"the ranks lack {missing} of the 256 single bytes")
         self._ranks = ranks
         self._split = regex.compile(pattern).findall
-        self._tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
-        self._none = len(self._tokens)  # stands where a piece has no token
+        self._none = max(ranks.values()) + 1  # stands where a piece has no token
         self._single = np.array([ranks[bytes([b])] for b in range(256)])
         merges = {
             ranks[token[:i]] * (self._none + 1) + ranks[token[i:]]: rank
@@ -152,10 +151,6 @@ class BytePairs:
         self._codes.update(zip(unknown, self.merge([p.encode() for p in unknown])))
         return [np.frombuffer(b"".join(map(self._codes.__getitem__, pieces)), "<i4") for pieces in split]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of some ids."""
-        return b"".join(map(self._tokens.__getitem__, ids.tolist()))
-
 
 @functools.lru_cache(maxsize=2)
 def byte_pairs(data: bytes, pattern: str = SPLIT_PATTERN) -> BytePairs:
@@ -163,6 +158,16 @@ def byte_pairs(data: bytes, pattern: str = SPLIT_PATTERN) -> BytePairs:
     return BytePairs(read_ranks(data), pattern)
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(data: bytes) -> list[bytes]:
+    """The bytes of each token of a rank file's content, by id."""
+    ranks = read_ranks(data)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 def with_token_ids(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with the ``token_ids`` of each ``text`` and their number, ``n_tokens``.
 
@@ -182,7 +187,7 @@ def with_token_ids(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) ->
 
         return compute
 
-    return with_computed(docs, start, "token_ids array<int>, n_tokens int")
+    return with_computed(docs, start, "token_ids array<int>, n_tokens int", batch_bytes=BATCH_BYTES)
 
 
 def with_decoded_bytes(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -196,14 +201,14 @@ def with_decoded_bytes(encoded: DataFrame, ranks: str) -> DataFrame:
         data = file.read()
 
     def start() -> BatchFunction:
-        decode = byte_pairs(data).decode
+        bytes_of = token_bytes(data).__getitem__
 
         def compute(batch: pa.RecordBatch) -> dict:
-            return {"decoded": [decode(ids) for ids in _lists(batch.column("token_ids"))]}
+            return {"decoded": [b"".join(map(bytes_of, ids.tolist())) for ids in _lists(batch.column("token_ids"))]}
 
         return compute
 
-    return with_computed(encoded, start, "decoded binary")
+    return with_computed(encoded, start, "decoded binary", batch_bytes=BATCH_BYTES)
 
 
 def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:

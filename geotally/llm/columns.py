@@ -13,12 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 BatchFunction = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
 
-def with_computed(df: DataFrame, start: Callable[[], BatchFunction], fields: str, drop: Sequence[str] = ()) -> DataFrame:
+def with_computed(
+    df: DataFrame, start: Callable[[], BatchFunction], fields: str, drop: Sequence[str] = (), batch_bytes: int | None = None
+) -> DataFrame:
     """``df`` with the columns ``fields`` (a DDL string), computed batch by batch.
 
     ``start`` runs once in every task and returns the function that maps an
     Arrow batch to the new columns. All other columns pass through untouched;
-    a new column replaces an input column of its name.
+    a new column replaces an input column of its name. ``batch_bytes`` cuts
+    larger batches into parts of about that size, to save memory.
     """
     new = T.StructType.fromDDL(fields)
     kept = [f for f in df.schema.fields if f.name not in new.names and f.name not in drop]
@@ -26,7 +29,7 @@ def with_computed(df: DataFrame, start: Callable[[], BatchFunction], fields: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in batches if batch_bytes is None else _smaller(batches, batch_bytes):
             if batch.num_rows:
                 found = compute(batch)
                 arrays = [batch.column(n) for n in names] + [pa.array(found[n], kind) for n, kind in types.items()]
@@ -35,6 +38,13 @@ def with_computed(df: DataFrame, start: Callable[[], BatchFunction], fields: str
     return df.mapInArrow(run, T.StructType([*kept, *new.fields]))
 
 
+def _smaller(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(batch.num_rows * size // max(batch.nbytes, 1), 1)
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None]:
     """A string column as UTF-8 byte strings."""
     return batch.column(column).cast(pa.binary()).to_pylist()
