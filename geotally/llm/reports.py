@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.llm.alignment import token_alignments as align_tokens
 from geotally.llm.byte_pairs import with_decoded_bytes, with_token_ids
 from geotally.llm.decontamination import benchmark_hits
 from geotally.llm.fingerprints import fingerprints_after_edit
@@ -116,3 +117,12 @@ def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a digest of the matching groups."""
+    found = align_tokens(
+        read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.withColumn("groups_sha256", digest).drop("groups")
