@@ -16,23 +16,37 @@ the totals to each block that asked for them.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
+import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from geotally.llm.byte_pairs import byte_pairs, token_bytes
+from geotally.llm.byte_pairs import SPLIT_PATTERN, read_ranks, token_bytes
+from geotally.llm.columns import smaller_batches, texts_of
 from geotally.llm.storage import stored
 from geotally.llm.wordhash import chunks
 
 BLOCK_BYTES = 1 << 21
+BLOCK = (
+    "block long, doc_ids array<long>, n_a array<long>, n_b array<long>, ids_a binary, ids_b binary, pairs array<long>, counts array<long>"
+)
+ALIGNMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+# Texts that are encoded at a time within a block.
+ENCODED_BYTES = 1 << 18
 # Ends looked up from the position of one earlier end.
-STRIDE = 64
+STRIDE = 16
+# Words that a Python worker remembers at most.
+CACHED_WORDS = 100_000
 
 
 def gallop(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -73,7 +87,8 @@ def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
     if len(sizes_a) > len(sizes_b):
         turned = align(sizes_b, sizes_a)
         return Alignment(turned.ends_b, turned.ends_a, turned.links_b, turned.links_a)
-    short, long = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    kind = np.int32 if sizes_a.sum() < 1 << 31 else np.int64
+    short, long = np.cumsum(sizes_a, dtype=kind), np.cumsum(sizes_b, dtype=kind)
     rank = gallop(short, long)
     together = long[rank] == short if len(short) else np.zeros(0, bool)
     # A token overlaps those from the one that holds its first byte to the one that holds its last.
@@ -113,23 +128,51 @@ class Tokenizers:
     """A byte-pair encoder and a SentencePiece model, with the bytes of their tokens."""
 
     def __init__(self, ranks: bytes, model: bytes) -> None:
-        self._encoder = byte_pairs(ranks)
+        self._encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._piece_bytes = [
             bytes([int(self._pieces.id_to_piece(i)[3:5], 16)]) if self._pieces.is_byte(i) else self._pieces.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self._pieces.get_piece_size())
         ]
+        # Whether every word is encoded on its own: no piece goes on after a word's end.
+        self._apart = not any(b" " in piece.lstrip(b" ") for piece in self._piece_bytes)
+        self._words: dict[str, bytes] = {}
         self.sizes_a = np.array([len(t) for t in token_bytes(ranks)])
         self.sizes_b = np.array([len(t) for t in self._piece_bytes])
 
     def encode(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of a space and each text by both; none where the text is empty or the pieces don't give it back."""
-        plain = [t.decode() for t in texts]
-        a = self._encoder.encode([" " + t for t in plain])
-        b = self._pieces.encode(plain, num_threads=1)
-        whole = [bool(t) and b"".join(map(self._piece_bytes.__getitem__, ids)) == b" " + t for t, ids in zip(texts, b)]
-        nothing = np.zeros(0, np.int32)
-        return [i if ok else nothing for i, ok in zip(a, whole)], [np.array(i, np.int32) if ok else nothing for i, ok in zip(b, whole)]
+        found_a, found_b = [], []
+        for _, part in chunks(texts, ENCODED_BYTES):
+            plain = [t.decode() for t in part]
+            for text, ids in zip(plain, self._piece_ids(plain)):
+                found_a.append(self._encoder.encode_to_numpy(" " + text if ids else ""))
+                found_b.append(np.frombuffer(ids, "<u4"))
+        return found_a, found_b
+
+    def _piece_ids(self, texts: list[str]) -> list[bytes]:
+        """The pieces of each text as 32-bit numbers, from those of its words, which are encoded once."""
+        split = [t.split(" ") for t in texts]
+        words = set().union(*split)
+        new = words.difference(self._words)
+        if len(self._words) + len(new) > CACHED_WORDS:
+            self._words.clear()
+            new = words
+        self._words.update(zip(new, self._restoring(list(new))))
+        found = []
+        for text, parts in zip(texts, split):
+            codes = list(map(self._words.__getitem__, parts)) if self._apart else [b""]
+            # Several spaces in a row may be one piece; a word that isn't given back may still be part of a text that is.
+            found.append(b"".join(codes) if all(codes) or not text else self._restoring([text])[0])
+        return found
+
+    def _restoring(self, texts: list[str]) -> list[bytes]:
+        """The pieces of each text, or nothing if they don't stand for a space and the text."""
+        found = []
+        for text, ids in zip(texts, self._pieces.encode(texts, num_threads=1)):
+            whole = text and b"".join(map(self._piece_bytes.__getitem__, ids)) == b" " + text.encode()
+            found.append(array("I", ids).tobytes() if whole else b"")
+        return found
 
 
 @functools.lru_cache(maxsize=1)
@@ -137,65 +180,73 @@ def _tokenizers(ranks: bytes, model: bytes) -> Tokenizers:
     return Tokenizers(ranks, model)
 
 
+def _packed(ids: np.ndarray, sizes: np.ndarray) -> bytes:
+    """Ids below the length of ``sizes``, compressed: the tokens of a corpus take more room than its text."""
+    return zstandard.compress(ids.astype(np.min_scalar_type(len(sizes))).tobytes(), 1)
+
+
+def _unpacked(data: bytes, sizes: np.ndarray) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.min_scalar_type(len(sizes)))
+
+
+def _values(numbers: pa.ListScalar) -> np.ndarray:
+    return numbers.values.to_numpy() if numbers.is_valid else np.zeros(0, np.int64)
+
+
 def _encode_blocks(ranks: bytes, model: bytes):
     """Turn documents into blocks: all tokens, and how often each pair of ids is linked."""
+    schema = to_arrow_schema(T.StructType.fromDDL(BLOCK))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, number = _tokenizers(ranks, model), TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first, texts in chunks(batch["text"], BLOCK_BYTES):
+        for batch in smaller_batches(batches, 2 * BLOCK_BYTES):
+            for first, texts in chunks(texts_of(batch), BLOCK_BYTES):
                 a, b = both.encode(texts)
                 joined_a, joined_b = np.concatenate(a), np.concatenate(b)
                 found = align(both.sizes_a[joined_a], both.sizes_b[joined_b])
                 pairs = joined_a[found.links_a].astype(np.int64) * len(both.sizes_b) + joined_b[found.links_b]
                 pairs, counts = np.unique(pairs, return_counts=True)
-                ids = batch["doc_id"].iloc[first : first + len(texts)]
-                yield pd.DataFrame(
-                    {
-                        "block": [number],
-                        "doc_ids": [[None if pd.isna(i) else int(i) for i in ids]],
-                        "n_a": [np.array([len(i) for i in a], np.int64)],
-                        "n_b": [np.array([len(i) for i in b], np.int64)],
-                        "ids_a": [joined_a.astype(np.min_scalar_type(len(both.sizes_a))).tobytes()],
-                        "ids_b": [joined_b.astype(np.min_scalar_type(len(both.sizes_b))).tobytes()],
-                        "pairs": [pairs],
-                        "counts": [counts],
-                    }
-                )
+                columns = {
+                    "block": [number],
+                    "doc_ids": [batch.column("doc_id").slice(first, len(texts)).to_pylist()],
+                    "n_a": [[len(i) for i in a]],
+                    "n_b": [[len(i) for i in b]],
+                    "ids_a": [_packed(joined_a, both.sizes_a)],
+                    "ids_b": [_packed(joined_b, both.sizes_b)],
+                    "pairs": [pairs],
+                    "counts": [counts],
+                }
+                yield pa.RecordBatch.from_pydict(columns, schema)
                 number += 1
 
     return encode
 
 
 def _describe_blocks(sizes_a: np.ndarray, sizes_b: np.ndarray):
-    """Turn blocks, with the corpus-wide totals of their pairs, into one row for each document."""
-
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block in batch.itertuples():
-                a = np.frombuffer(block.ids_a, np.min_scalar_type(len(sizes_a))).astype(np.int64)
-                b = np.frombuffer(block.ids_b, np.min_scalar_type(len(sizes_b))).astype(np.int64)
-                found = align(sizes_a[a], sizes_b[b])
-                limits_a, limits_b = (np.concatenate([[0], np.cumsum(n)]) for n in (block.n_a, block.n_b))
-                group_limits = np.searchsorted(found.ends_a, limits_a)
-                link_limits = np.searchsorted(found.links_a, limits_a)
-                columns = {
-                    "doc_id": pd.array(block.doc_ids, "Int64"),
-                    "n_a": block.n_a,
-                    "n_b": block.n_b,
-                    "n_groups": np.diff(group_limits),
-                    "n_links": np.diff(link_limits),
-                    "n_best": 0,
-                    "count_sum": 0,
-                    "groups": groups_text(a, b, found, limits_a, limits_b),
-                }
-                if len(a):
-                    order = np.argsort(block.known)
-                    at = order[np.searchsorted(block.known, a[found.links_a] * len(sizes_b) + b[found.links_b], sorter=order)]
-                    for name, values in (("n_best", block.best), ("count_sum", block.totals)):
-                        sums = np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])
-                        columns[name] = np.diff(sums[link_limits])
-                yield pd.DataFrame(columns)
+    """Turn a block, with the corpus-wide totals of its pairs, into one row for each document."""
+    schema = to_arrow_schema(T.StructType.fromDDL(ALIGNMENT))
+
+    def describe(blocks: pa.Table) -> pa.Table:
+        block = {name: blocks.column(name)[0] for name in blocks.column_names}
+        a, b = _unpacked(block["ids_a"].as_py(), sizes_a), _unpacked(block["ids_b"].as_py(), sizes_b)
+        known, totals, best, n_a, n_b = (_values(block[name]) for name in ("known", "totals", "best", "n_a", "n_b"))
+        found = align(sizes_a[a], sizes_b[b])
+        limits_a, limits_b = (np.concatenate([[0], np.cumsum(n)]) for n in (n_a, n_b))
+        links = np.searchsorted(found.links_a, limits_a)
+        order = np.argsort(known)
+        pairs = a[found.links_a].astype(np.int64) * len(sizes_b) + b[found.links_b]
+        at = order[np.searchsorted(known[order], pairs)]
+        columns = {
+            "doc_id": block["doc_ids"].values,
+            "n_a": n_a,
+            "n_b": n_b,
+            "n_groups": np.diff(np.searchsorted(found.ends_a, limits_a)),
+            "n_links": np.diff(links),
+            "n_best": np.diff(np.concatenate([[0], np.cumsum(best[at])])[links]),
+            "count_sum": np.diff(np.concatenate([[0], np.cumsum(totals[at])])[links]),
+            "groups": groups_text(a, b, found, limits_a, limits_b),
+        }
+        return pa.Table.from_pydict(columns, schema)
 
     return describe
 
@@ -224,11 +275,7 @@ def token_alignments(docs: DataFrame, ranks: str, model: str) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     blocks = stored(
-        texts.mapInPandas(
-            _encode_blocks(rank_data, model_data),
-            "block long, doc_ids array<long>, n_a array<long>, n_b array<long>, ids_a binary, ids_b binary, "
-            "pairs array<long>, counts array<long>",
-        ),
+        texts.mapInArrow(_encode_blocks(rank_data, model_data), BLOCK),
         "token_blocks",
     )
     linked = blocks.select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("link")).select("block", "link.*")
@@ -236,7 +283,7 @@ def token_alignments(docs: DataFrame, ranks: str, model: str) -> DataFrame:
     totals = linked.groupBy(F.col("pairs").alias("pair")).agg(F.sum("counts").alias("total")).withColumn("piece", piece)
     highest = totals.groupBy("piece").agg(F.max("total").alias("highest"))
     totals = stored(
-        totals.join(highest, "piece").select("pair", "total", (F.col("total") == F.col("highest")).cast("int").alias("best")), "pair_totals"
+        totals.join(highest, "piece").select("pair", "total", (F.col("total") == F.col("highest")).cast("long").alias("best")), "pair_totals"
     )
     # A block asks for each of its pairs once, so its answer is no longer than the block.
     answers = linked.select("block", F.col("pairs").alias("pair")).join(totals, "pair").groupBy("block")
@@ -244,7 +291,5 @@ def token_alignments(docs: DataFrame, ranks: str, model: str) -> DataFrame:
     answered = blocks.drop("pairs", "counts").join(answers, "block", "left").select(
         "*", F.col("answer.pair").alias("known"), F.col("answer.total").alias("totals"), F.col("answer.best").alias("best")
     )
-    return answered.drop("answer").mapInPandas(
-        _describe_blocks(both.sizes_a, both.sizes_b),
-        "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string",
-    )
+    # The join has sorted the blocks, so each goes to Python on its own without another shuffle.
+    return answered.drop("answer").groupBy("block").applyInArrow(_describe_blocks(both.sizes_a, both.sizes_b), ALIGNMENT)

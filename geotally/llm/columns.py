@@ -29,7 +29,7 @@ def with_computed(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches if batch_bytes is None else _smaller(batches, batch_bytes):
+        for batch in batches if batch_bytes is None else smaller_batches(batches, batch_bytes):
             if batch.num_rows:
                 found = compute(batch)
                 arrays = [batch.column(n) for n in names] + [pa.array(found[n], kind) for n, kind in types.items()]
@@ -38,7 +38,8 @@ def with_computed(
     return df.mapInArrow(run, T.StructType([*kept, *new.fields]))
 
 
-def _smaller(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def smaller_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches of more than about ``size`` bytes by rows; nothing is copied."""
     for batch in batches:
         rows = max(batch.num_rows * size // max(batch.nbytes, 1), 1)
         for first in range(0, batch.num_rows, rows):
