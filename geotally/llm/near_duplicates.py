@@ -29,6 +29,8 @@ from geotally.llm.wordhash import RunHashes, chunks, mix, words_of
 
 SIDE, ROWS = 14, 3
 BLOCK_DOCS = 1024
+# Sets whose links to all others are computed together.
+STRIP = 128
 _FACTORS = mix(np.arange(1, 2 * SIDE * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -91,7 +93,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Matrix of which sets reach the likeness ``percent`` / 100, each with each.
 
     Sizes of all intersections come from products of incidence matrices over
-    the shingles that at least two sets hold, some thousand shingles at a time.
+    the shingles that at least two sets hold, some hundred shingles at a time.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -102,13 +104,17 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     column, member = column[order], member[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int((counts > 1).sum()), 2048):
-        a, b = np.searchsorted(column, [low, low + 2048])
-        has = np.zeros((len(sets), 2048), np.float32)
+    for low in range(0, int((counts > 1).sum()), 512):
+        a, b = np.searchsorted(column, [low, low + 512])
+        has = np.zeros((len(sets), 512), np.float32)
         has[member[a:b], column[a:b] - low] = 1
-        common += has @ has.T
-    common = common.astype(np.int64)
-    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        for i in range(0, len(sets), STRIP):  # the product of a strip, not of all sets, beside the sum
+            common[i : i + STRIP] += has[i : i + STRIP] @ has.T
+    linked = np.zeros(common.shape, bool)
+    for i in range(0, len(sets), STRIP):
+        strip = common[i : i + STRIP].astype(np.int64)
+        linked[i : i + STRIP] = 100 * strip >= percent * (sizes[i : i + STRIP, None] + sizes[None, :] - strip)
+    return linked
 
 
 def _compare(width: int, percent: int):
