@@ -248,10 +248,25 @@ def stop_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frequent words of :func:`word_frequencies` found in bounded memory."""
+    """Frequent words of :func:`word_frequencies`, without counting the rare ones."""
     return words.approx_top_words(read_geo_tweets(spark, tables_dir), _stop(spark, tables_dir))
 
 
+def distinctive_words_per_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that tell each place's tweets from all others."""
+    return words.distinctive_words_per_place(_tweets(spark, tables_dir), _stop(spark, tables_dir))
+
+
+def trending_words_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that each country suddenly uses more, day by day."""
+    return words.trending_words_per_country(_tweets(spark, tables_dir), _stop(spark, tables_dir))
+
+
+def user_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country each account tweets from most, with its share."""
+    return places.user_home_country(_tweets(spark, tables_dir))
+
+
 def stop_word_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stop-word list: distinct words with edge white space removed, case kept."""
     return _stop(spark, tables_dir)

@@ -84,3 +84,10 @@ def stream_classify_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _run(spark, tables_dir, "stream-classify", {"place_winners": fs.place_winners(model)})
     deltas = _arrived(fs.read_deltas(spark, root, "place_winners"))
     return deltas.select("file_name", "line_no", "place_name", "log_score")
+
+
+def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each arriving delivery that were posted more than a day before it arrived."""
+    root = new_output_dir(spark, "stream-late-lines")
+    fs.append_late_lines(spark, table_path(tables_dir, FEED_LINES), root)
+    return fs.read_late_lines(spark, root)

@@ -8,10 +8,11 @@ query table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotally.operators import naive_bayes as nb
+from geotally.operators import smoothed_bayes
 from geotally.operators.cleaning import one_row_per_key
 from geotally.session import shared_dir
 
@@ -165,3 +166,10 @@ def model_table(model: nb.NaiveBayesModel) -> DataFrame:
     """Word counts with each class's tweet count: the model as one table."""
     sizes = model.priors.select(model.label, F.col("tweet_count").alias("place_tweet_count"))
     return model.word_counts.join(sizes, model.label)
+
+
+def country_from_text(tweets: DataFrame, held_out: Column) -> DataFrame:
+    """``(tweet_id, predicted_country)`` of the held-out tweets, by a smoothed model of the other tweets' words."""
+    rows = one_row_per_key(tweets).select("tweet_id", "country_name", "tweet_text")
+    model = smoothed_bayes.fit(rows.where(~held_out), "country_name", "tweet_text")
+    return smoothed_bayes.predict(model, rows.where(held_out), "tweet_text", "predicted_country").select("tweet_id", "predicted_country")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -69,6 +69,45 @@ def feed_validation_report(feed_lines: DataFrame, late_after_ms: int = 86_400_00
     )
 
 
+def posting_delays(feed_lines: DataFrame) -> DataFrame:
+    """Valid lines with ``utc_time``, their posting time, and ``delay``, the microseconds until they arrived."""
+    valid = split_feed_lines(feed_lines).where(F.col("reason").isNull())
+    utc = F.btrim(F.get(F.col("fields"), 0), F.lit(" \r")).cast("long")
+    wide = F.unix_micros("received_at").cast("decimal(38,0)") - utc.cast("decimal(38,0)") * 1000
+    return valid.select(*DELIVERY_KEY, "line_no", utc.alias("utc_time"), wide.alias("delay"))
+
+
+def feed_delay_per_day(feed_lines: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """Valid lines per UTC day of arrival and exact percentiles of their delay in seconds.
+
+    A percentile is the smallest delay that at least so many percent of the
+    day's lines don't exceed. Equal delays are counted first. The counts per
+    minute of delay tell in which minute a percentile lies; only that minute's
+    values are put in order, so a busy day never ends in one task.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    delays = posting_delays(distinct_lines(feed_lines)).select(day.alias("arrival_day"), "delay")
+    counts = delays.groupBy("arrival_day", "delay").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("minute", F.floor(F.col("delay") / 60_000_000))
+
+    up_to = Window.partitionBy("arrival_day").orderBy("minute")
+    minutes = counts.groupBy("arrival_day", "minute").agg(F.sum("n").alias("n"))
+    minutes = minutes.withColumn("before", F.sum("n").over(up_to) - F.col("n"))
+    minutes = minutes.withColumn("total", F.sum("n").over(Window.partitionBy("arrival_day")))
+    wanted = F.array(*(F.struct(F.lit(p).alias("percent"), F.ceil(F.col("total") * p / F.lit(100)).alias("rank")) for p in percents))
+    wanted = minutes.withColumn("wanted", F.explode(wanted)).where("wanted.rank > before AND wanted.rank <= before + n").drop("n")
+
+    within = Window.partitionBy("arrival_day", "minute", "wanted.percent").orderBy("delay")
+    ranked = counts.join(wanted, ["arrival_day", "minute"]).withColumn("reached", F.col("before") + F.sum("n").over(within))
+    first = [
+        (F.min(F.when((F.col("wanted.percent") == p) & (F.col("reached") >= F.col("wanted.rank")), F.col("delay"))).cast("double") / 1e6).alias(
+            f"p{p}_seconds"
+        )
+        for p in percents
+    ]
+    return ranked.groupBy("arrival_day").agg(F.max("total").alias("valid_count"), *first)
+
+
 def merge_into_tweets(tweets: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Distinct 13-column tweets over the tweet table and the valid feed lines.
 

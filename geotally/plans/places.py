@@ -147,3 +147,14 @@ def place_name_collisions(tweets: DataFrame) -> DataFrame:
 def country_code_consistency(tweets: DataFrame) -> DataFrame:
     """Country codes that appear with more than one country name."""
     return _variants(tweets, "country_code", ["country_name"], "name_count")
+
+
+def user_home_country(tweets: DataFrame) -> DataFrame:
+    """The country each account tweets from most, and its share of the account's tweets.
+
+    Of equally frequent countries the first by name is taken.
+    """
+    counts = count_by(with_blank_strings(tweets), ["username", "country_name"])
+    best = F.min(F.struct(-F.col("tweet_count"), "country_name")).alias("best")
+    homes = counts.groupBy("username").agg(best, F.max("tweet_count").alias("tweet_count"), F.sum("tweet_count").alias("total"))
+    return homes.select("username", "best.country_name", "tweet_count", (F.col("tweet_count") / F.col("total")).alias("share"))

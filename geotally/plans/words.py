@@ -8,14 +8,16 @@ aggregated counts with a bounded per-group window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.text import word_set
 from geotally.operators.cleaning import one_row_per_key, with_blank_strings
-from geotally.operators.heavy_hitters import frequent_items
 from geotally.operators.ranking import busiest_first, count_by, top_k, top_k_per_group
 from geotally.operators.tokens import explode_tokens, explode_word_sets, min_length, report_tokens, without_stop_words
+from geotally.plans.activity import utc_day
 from geotally.plans.places import us_cities
 
 
@@ -159,20 +161,76 @@ def approx_top_words(
     country_code: str = "US",
     min_chars: int = 2,
 ) -> DataFrame:
-    """Frequent words of :func:`word_frequencies` found in bounded memory.
+    """Frequent words of :func:`word_frequencies`, without counting the rare ones.
 
-    Every word with at least ``support * T`` of the T kept occurrences is
-    returned with a count at most ``error * T`` below its true count, and no
-    word below ``(support - error) * T`` is returned. Each partition keeps at
-    most ``ceil(1 / error)`` counters (see :mod:`geotally.operators.heavy_hitters`).
+    Spark's sketch of frequent items names the candidates in bounded memory;
+    only those are then counted, exactly. Every word with at least ``support`` of
+    the kept occurrences is returned, and none below ``support - error``.
     """
     # A missing code counts as '', so only the search for '' must look at both.
     code = F.col("country_code") if country_code else F.coalesce("country_code", F.lit(""))
-    rows = with_blank_strings(tweets.where(code == country_code))
-    kept = report_tokens(rows, stop_words, min_chars)
-    items = frequent_items(kept, "word", capacity=int(round(1 / error)))
-    # T, the kept occurrences, as a scalar subquery counted on the JVM side.
+    kept = report_tokens(with_blank_strings(tweets.where(code == country_code)), stop_words, min_chars)
+    # The sketch's counts are off by less than 4 / tracked of all, a quarter of the support.
+    tracked = math.ceil(16 / support)
+    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(2 / support)), F.lit(tracked))
+    candidates = kept.agg(F.explode(sketch).alias("found")).select("found.item")
+    counts = count_by(kept.join(candidates, F.col("word") == F.col("item"), "left_semi"), ["word"], "word_count")
+    # All kept occurrences, as a scalar subquery.
     total = kept.agg(F.count(F.lit(1))).scalar()
-    return items.where(F.col("count") >= total * F.lit(support - error)).select(
-        F.col("item").alias("word"), F.col("count").alias("word_count")
-    )
+    return counts.where(F.col("word_count") >= total * F.lit(support - error / 2))
+
+
+def distinctive_words_per_place(tweets: DataFrame, stop_words: DataFrame, k: int = 10, min_chars: int = 3) -> DataFrame:
+    """The words that tell each place's tweets from all others, by log-likelihood ratio.
+
+    A word is a candidate where a larger share of the place's tweets holds it
+    than of all tweets. The score compares the four numbers of tweets from the
+    place or not, with the word or not, with those expected if the two had nothing
+    to do with each other.
+    """
+    rows = with_blank_strings(tweets).select("place_name", "tweet_text")
+    words = min_length(explode_word_sets(rows, keep=["place_name"]), min_chars)
+    both = without_stop_words(count_by(words, ["place_name", "word"], "tweets_with_word"), stop_words)
+    places = count_by(rows, ["place_name"], "of_place")
+    everywhere = both.groupBy("word").agg(F.sum("tweets_with_word").alias("of_word"))
+    table = both.join(everywhere, "word").join(places, "place_name").withColumn("total", rows.agg(F.count(F.lit(1))).scalar())
+
+    n, with_word, from_place, total = (F.col(c).cast("double") for c in ("tweets_with_word", "of_word", "of_place", "total"))
+    cells = [
+        (n, from_place, with_word),
+        (from_place - n, from_place, total - with_word),
+        (with_word - n, total - from_place, with_word),
+        (total - from_place - with_word + n, total - from_place, total - with_word),
+    ]
+    parts = [F.when(seen > 0, seen * F.log(seen / (row * column / total))).otherwise(0.0) for seen, row, column in cells]
+    wide = [F.col(c).cast("decimal(19,0)") for c in ("tweets_with_word", "total", "of_word", "of_place")]
+    scored = table.where(wide[0] * wide[1] > wide[2] * wide[3]).withColumn("score", 2 * sum(parts[1:], parts[0]))
+    ranked = top_k_per_group(scored, ["place_name"], k, [F.col("score").desc(), F.col("word").asc()], "word_rank")
+    return ranked.select("place_name", "word_rank", "word", "tweets_with_word", "score")
+
+
+def trending_words_per_country(
+    tweets: DataFrame, stop_words: DataFrame, k: int = 10, min_chars: int = 3, days_before: int = 7
+) -> DataFrame:
+    """The words whose share of a country's tweets rose most, each day against the days before.
+
+    Days without tweets count as days: the window follows the calendar. A country's
+    day has one number of tweets, and so have the days before it, so shares are
+    compared exactly by cross-multiplied counts.
+    """
+    once = with_blank_strings(one_row_per_key(tweets)).select("country_name", utc_day().alias("day"), "tweet_text")
+    number = F.datediff("day", F.lit("1970-01-01").cast("date"))
+
+    def before(*keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy(number).rangeBetween(-days_before, -1)
+
+    days = count_by(once, ["country_name", "day"], "tweets")
+    days = days.withColumn("base_tweets", F.sum("tweets").over(before("country_name"))).where("base_tweets IS NOT NULL")
+    words = min_length(explode_word_sets(once, keep=["country_name", "day"]), min_chars)
+    words = without_stop_words(count_by(words, ["country_name", "day", "word"], "n"), stop_words)
+    words = words.withColumn("base_n", F.coalesce(F.sum("n").over(before("country_name", "word")), F.lit(0)))
+    n, base_n, tweets_, base_tweets = (F.col(c).cast("decimal(19,0)") for c in ("n", "base_n", "tweets", "base_tweets"))
+    rising = words.join(days, ["country_name", "day"]).withColumn("rise", n * base_tweets - base_n * tweets_).where("rise > 0")
+    ranked = top_k_per_group(rising, ["country_name", "day"], k, [F.col("rise").desc(), F.col("word").asc()], "word_rank")
+    shares = (F.col("n") / F.col("tweets")).alias("share"), (F.col("base_n") / F.col("base_tweets")).alias("base_share")
+    return ranked.select("country_name", "day", "word_rank", "word", *shares)

@@ -28,7 +28,7 @@ from geotally.functions.time import local_hour
 from geotally.operators import naive_bayes as nb
 from geotally.operators.ranking import top_k
 from geotally.plans.words import counted_words
-from geotally.plans.feed import _committed, load_deliveries, loaded_files, pending_deliveries
+from geotally.plans.feed import _committed, load_deliveries, loaded_files, pending_deliveries, posting_delays
 from geotally.schema import FEED_LINE_SCHEMA
 
 Delta = Callable[[DataFrame], DataFrame]
@@ -198,3 +198,26 @@ def running_summary(spark: SparkSession, root: str) -> DataFrame | None:
         *[distinct_count(k).cast("long").alias(f"{k}_count") for k in SUMMARY_DISTINCT],
         "min_latitude", "min_longitude", "max_latitude", "max_longitude", "avg_chars", "avg_words",
     )
+
+
+LATE_LINES = "file_name string, received_at timestamp, line_no long, utc_time long, delay_seconds double"
+
+
+def append_late_lines(spark: SparkSession, source: str, root: str, after_seconds: int = 86_400, max_files_per_trigger: int | None = None) -> None:
+    """Append the lines that were posted long before they arrived, batch by batch, to the table in ``root``.
+
+    Every delivery counts, repeated ones too. Running again with the same
+    ``root`` goes on after the last finished batch; Spark's file sink publishes
+    each batch once.
+    """
+    arrived = read_feed_stream(spark, source, max_files_per_trigger)
+    late = posting_delays(arrived).where(F.col("delay") > after_seconds * 1_000_000)
+    rows = late.select("file_name", "received_at", "line_no", "utc_time", (F.col("delay").cast("double") / 1e6).alias("delay_seconds"))
+    root = root.rstrip("/")
+    writer = rows.writeStream.option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
+    writer.format("parquet").start(f"{root}/late_lines").awaitTermination()
+
+
+def read_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The late lines so far; copies of a line, which can arrive in different batches, are one row."""
+    return spark.read.schema(LATE_LINES).parquet(f"{root.rstrip('/')}/late_lines").dropDuplicates(["file_name", "received_at", "line_no"])

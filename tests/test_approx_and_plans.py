@@ -28,15 +28,12 @@ def test_approx_top_words_bounds(spark):
         assert exact[word] - 0.0001 * total <= count <= exact[word]
 
 
-def test_approx_top_words_with_tiny_capacity(spark):
-    # With far fewer counters than words the summaries must still keep the bound.
-    from geotally.operators.heavy_hitters import frequent_items
-
-    items = spark.createDataFrame([(f"w{i % 50}",) for i in range(5000)] + [("hot",)] * 3000, "word string")
-    merged = frequent_items(items.repartition(4), "word", 20)
-    t = 8000
-    got = {r.item: r["count"] for r in merged.collect()}
-    assert 3000 - t / 21 <= got["hot"] <= 3000
+def test_approx_top_words_among_many_rare_ones(spark):
+    # Made-up tweets: one frequent word, one at the limit, and tens of thousands that occur once.
+    texts = [f"hot rare{i} once{i}" for i in range(30_000)] + ["edge"] * 91
+    tweets = spark.createDataFrame([("US", t) for t in texts], "country_code string, tweet_text string").repartition(4)
+    stop = spark.createDataFrame([("the",)], "word string")
+    assert {tuple(r) for r in words.approx_top_words(tweets, stop).collect()} == {("hot", 30_000), ("edge", 91)}
 
 
 def test_approx_distinct_within_five_percent(spark):

@@ -3,6 +3,8 @@
 All feed lines and names are made up for the tests.
 """
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from geotally.functions.time import local_hour
 from geotally.jobs import streams
 from geotally.operators import naive_bayes as nb
 from geotally.plans import classifier, feed, files, words
+from geotally.schema import FEED_LINE_SCHEMA
 from geotally.sinks.tsv import write_tsv
 from geotally.streaming import feed_stream as fs
 from tests import fixtures
@@ -113,3 +116,21 @@ def test_arriving_tweets_are_classified(spark, tmp_path):
     fs.run_feed_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), winners)
     rows = fs.read_deltas(spark, str(tmp_path / "out"), "place_winners").collect()
     assert [(r.line_no, r.place_name) for r in rows] == [(0, "A")]
+
+
+def test_late_lines_survive_restarts_and_repeats(spark, tmp_path):
+    # Made-up lines: late, late again in another file, exactly a day old, early, malformed.
+    def line(ms):
+        return "\t".join([str(ms), *["x"] * 7, "0", "1", "text", "1.5", "2.5"])
+
+    day, arrived = 86_400_000, datetime.datetime(2026, 3, 2, 12, tzinfo=datetime.timezone.utc)
+    now = int(arrived.timestamp() * 1000)
+    rows = [("f", arrived, i, line(now - day - d)) for i, d in enumerate([1, 500, 0, -5])] + [("f", arrived, 9, "bad")]
+    again = [("f", arrived + datetime.timedelta(days=1), 0, line(now))]
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    for part in (rows[:1], rows + rows[1:2], again + [("g", arrived, 0, line(now))], again):
+        spark.createDataFrame(part, FEED_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        fs.append_late_lines(spark, source, root)
+    found = {(r.file_name, r.line_no, r.utc_time, r.delay_seconds) for r in fs.read_late_lines(spark, root).collect()}
+    assert found == {("f", 0, now - day - 1, 86400.001), ("f", 1, now - day - 500, 86400.5)}
+    assert fs.read_late_lines(spark, root).count() == 2
