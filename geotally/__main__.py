@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
-        write_tsv(result, args.output, single_file=False)
+        write_tsv(result, args.output, single_file=False, escape=True)
     else:
         result.show(50, truncate=False)
     return 0

@@ -16,8 +16,8 @@ from geotally.sources.tables import read_feed_lines, read_geo_tweets, read_stop_
 def _written(spark: SparkSession, name: str, report: DataFrame, order: list | None = None) -> DataFrame:
     """Write a report as one TSV file in a new folder; return its rows read back."""
     path = new_output_dir(spark, name)
-    write_tsv(report, path, order_by=order)
-    return read_tsv_report(spark, path, report.schema, order)
+    write_tsv(report, path, order_by=order, escape=True)
+    return read_tsv_report(spark, path, report.schema, order, escape=True)
 
 
 def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from geotally.schema import TWEET_FIELDS
 from geotally.sources.feed import (
     DELIVERY_KEY,
+    LINE_KEY,
     distinct_lines,
     earliest_deliveries,
     parse_feed_lines,
@@ -146,8 +147,9 @@ def _committed(spark: SparkSession, root: str, table: str, log: DataFrame | None
     rows = None if log is None else read_if_present(spark, f"{root.rstrip('/')}/{table}")
     if rows is None:
         return None
-    attempts = log.select("load_id", "attempt").distinct()
-    return rows.join(attempts, ["load_id", "attempt"], "left_semi")
+    # A file's earliest delivery may be loaded after a later one: which of them counts is decided here.
+    counted = log.join(earliest_deliveries(log), list(DELIVERY_KEY), "left_semi")
+    return rows.join(counted, ["load_id", "attempt", *DELIVERY_KEY], "left_semi")
 
 
 def read_loaded_tweets(spark: SparkSession, root: str) -> DataFrame | None:
@@ -163,20 +165,18 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def pending_deliveries(spark: SparkSession, feed_lines: DataFrame, root: str, in_parts: bool = False) -> DataFrame:
-    """Earliest deliveries of file names not yet recorded in the log.
+    """The earliest delivery of each file name, unless the log has one that is as early.
 
-    With ``in_parts`` the lines of a delivery may arrive bit by bit: a recorded
-    delivery is taken again when more of it comes, other deliveries of its
-    name never are.
+    So a delivery that turns up after a later one of its name is still loaded,
+    and takes its place. With ``in_parts`` the lines of a delivery may arrive bit by
+    bit: a recorded delivery is taken again when more of it comes.
     """
-    log = loaded_files(spark, root)
+    first, log = earliest_deliveries(feed_lines), loaded_files(spark, root)
     if log is None:
-        return earliest_deliveries(feed_lines)
-    new = feed_lines.join(log.select("file_name"), "file_name", "left_anti")
-    if not in_parts:
-        return earliest_deliveries(new)
-    more = feed_lines.join(log.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_semi").select(*DELIVERY_KEY).distinct()
-    return earliest_deliveries(new).unionByName(more)
+        return first
+    seen = earliest_deliveries(log).withColumnRenamed("received_at", "seen_at")
+    earlier = F.col("received_at") <= F.col("seen_at") if in_parts else F.col("received_at") < F.col("seen_at")
+    return first.join(seen, "file_name", "left").where(F.col("seen_at").isNull() | earlier).select(*DELIVERY_KEY)
 
 
 def without_loaded_lines(spark: SparkSession, lines: DataFrame, root: str, deliveries: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def without_loaded_lines(spark: SparkSession, lines: DataFrame, root: str, deliv
     for table in ("tweets", "quarantine"):
         held = _committed(spark, root, table, log)
         if held is not None:
-            lines = lines.join(held.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+            lines = lines.join(held.select(*LINE_KEY), list(LINE_KEY), "left_anti")
     return lines
 
 
@@ -207,8 +207,8 @@ def load_deliveries(
     """Load the lines of ``deliveries`` as load ``load_id`` and record it.
 
     Valid lines go to ``tweets``, malformed ones to ``quarantine``; each entry
-    of ``derived`` maps a name to a function of the loaded tweets whose result
-    is written under ``derived/<name>`` with the same load and attempt. The
+    of ``derived`` maps a name to a function of the loaded tweets whose result,
+    with the delivery of each row, is written under ``derived/<name>`` with the same load and attempt. The
     ``loaded_files`` record is written last and publishes the whole load. With
     ``in_parts``, lines that an earlier load of a delivery holds are skipped.
     """
@@ -218,12 +218,11 @@ def load_deliveries(
     lines = distinct_lines(feed_lines).join(deliveries, list(DELIVERY_KEY), "left_semi")
     if in_parts:
         lines = without_loaded_lines(spark, lines, root, deliveries)
-    keep = ("file_name", "received_at", "line_no")
-    tweets = parse_feed_lines(lines, "drop", keep).select(*LOADED_COLUMNS)
+    tweets = parse_feed_lines(lines, "drop", LINE_KEY)
     # Rows go into the folder of their own load and attempt.
     out = f"load_id={load_id}/attempt={attempt}"
     tweets.write.mode("errorifexists").parquet(f"{paths['tweets']}/{out}")
-    quarantine_feed_lines(lines, keep).write.mode("errorifexists").parquet(f"{paths['quarantine']}/{out}")
+    quarantine_feed_lines(lines, LINE_KEY).write.mode("errorifexists").parquet(f"{paths['quarantine']}/{out}")
     for name, build in (derived or {}).items():
         loaded = spark.read.parquet(f"{paths['tweets']}/{out}")
         build(loaded).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/derived/{name}/{out}")
@@ -242,7 +241,7 @@ def next_load_id(spark: SparkSession, root: str) -> int:
 def load_new_feed_files(
     spark: SparkSession, feed_lines: DataFrame, root: str, max_files: int | None = None
 ) -> int:
-    """Load the earliest delivery of every file name not loaded yet.
+    """Load the earliest delivery of every file name, if it isn't loaded yet.
 
     Deliveries are taken in arrival order; ``max_files`` caps how many are
     taken by this run, so a large backlog can be loaded in steps. Running

@@ -16,7 +16,7 @@ from geotally.plans import activity, places, summary, words
 from geotally.plans.classifier import classify_place, fit_place_model, model_table, update_model
 from geotally.plans.feed import read_if_present
 from geotally.session import shared_dir
-from geotally.sinks.tsv import read_tsv_lines, write_tsv
+from geotally.sinks.tsv import read_tsv_lines, unescaped, write_tsv
 from geotally.sources.text_files import read_query_file
 
 
@@ -33,7 +33,7 @@ def prediction_export(tweets: DataFrame, queries: DataFrame, path: str, overwrit
     A query without winners writes no line.
     """
     wins = classify_place(tweets, queries).select("query_id", "place_name", "score")
-    write_tsv(wins, path, order_by=["query_id", "place_name"], overwrite=overwrite, single_file=False)
+    write_tsv(wins, path, order_by=["query_id", "place_name"], overwrite=overwrite, single_file=False, escape=True)
     return read_predictions(tweets.sparkSession, path)
 
 
@@ -42,7 +42,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     fields = F.split(F.col("line"), "\t", -1)
     return read_tsv_lines(spark, path).select(
         F.get(fields, 0).cast("long").alias("query_id"),
-        F.get(fields, 1).alias("place_name"),
+        unescaped(F.get(fields, 1)).alias("place_name"),
         F.get(fields, 2).cast("double").alias("score"),
     )
 
@@ -61,7 +61,7 @@ def classify_text_file(tweets: DataFrame, text_path: str, output_path: str, over
     shared_dir(spark)
     wins = wins.checkpoint()
     in_order = wins.orderBy("line_no", "place_name").select("place_name", "score")
-    write_tsv(in_order, output_path, overwrite=overwrite, single_file=False)
+    write_tsv(in_order, output_path, overwrite=overwrite, single_file=False, escape=True)
     return wins
 
 
@@ -121,8 +121,8 @@ def report_suite(tweets: DataFrame, stop_words: DataFrame, root: str) -> DataFra
     for name, (build, order) in REPORTS.items():
         path = f"{root.rstrip('/')}/{name}"
         sort = [F.col(o[1:]).desc() if o.startswith("-") else F.col(o).asc() for o in order]
-        write_tsv(build(tweets, stop_words), path, order_by=sort or None)
-        counts.append(spark.read.text(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        write_tsv(build(tweets, stop_words), path, order_by=sort or None, escape=True)
+        counts.append(spark.read.text(path, lineSep="\n").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), "row_count"))
     result = counts[0]
     for c in counts[1:]:

@@ -13,7 +13,9 @@ id and the same rows; a batch already recorded is skipped, and the rows of
 an unrecorded attempt are never read. A running report is the sum of its
 recorded deltas, so no state grows in the stream itself and a hot key is
 combined map-side in every batch. A delivery may span micro-batches: later
-ones add the lines that are still missing.
+ones add the lines that are still missing. Deliveries may also arrive out of
+order: every row and delta names its delivery, and readers take those of each
+file's earliest one.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from geotally.operators.ranking import top_k
 from geotally.plans.words import counted_words
 from geotally.plans.feed import _committed, load_deliveries, loaded_files, pending_deliveries, posting_delays
 from geotally.schema import FEED_LINE_SCHEMA
+from geotally.sources.feed import DELIVERY_KEY, LINE_KEY
 
 Delta = Callable[[DataFrame], DataFrame]
 
@@ -46,18 +49,18 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-# Per-batch deltas of the running reports, as functions of the loaded tweets.
+# Deltas of the running reports, per delivery, as functions of the loaded tweets.
 
 
 def country_counts(tweets: DataFrame) -> DataFrame:
-    return tweets.groupBy("country_name").agg(F.count(F.lit(1)).alias("tweet_count"))
+    return tweets.groupBy(*DELIVERY_KEY, "country_name").agg(F.count(F.lit(1)).alias("tweet_count"))
 
 
 def hourly_counts(tweets: DataFrame) -> DataFrame:
     return (
         tweets.where(F.col("timezone_offset").isNotNull())
-        .select("country_name", local_hour("utc_time", "timezone_offset").alias("local_hour"))
-        .groupBy("country_name", "local_hour")
+        .select(*DELIVERY_KEY, "country_name", local_hour("utc_time", "timezone_offset").alias("local_hour"))
+        .groupBy(*DELIVERY_KEY, "country_name", "local_hour")
         .agg(F.count(F.lit(1)).alias("tweet_count"))
     )
 
@@ -65,21 +68,21 @@ def hourly_counts(tweets: DataFrame) -> DataFrame:
 def city_counts(tweets: DataFrame, country_code: str = "US", place_type: str = "city") -> DataFrame:
     return (
         tweets.where((F.col("country_code") == country_code) & (F.col("place_type") == place_type))
-        .groupBy("place_name")
+        .groupBy(*DELIVERY_KEY, "place_name")
         .agg(F.count(F.lit(1)).alias("tweet_count"))
     )
 
 
 def word_counts(stop_words: DataFrame, country_code: str = "US", min_chars: int = 2) -> Delta:
     def build(tweets: DataFrame) -> DataFrame:
-        return counted_words(tweets.where(F.col("country_code") == country_code), stop_words, min_chars)
+        return counted_words(tweets.where(F.col("country_code") == country_code), stop_words, min_chars, DELIVERY_KEY)
 
     return build
 
 
 def summary_parts(tweets: DataFrame) -> DataFrame:
     """Additive parts of the dataset summary: counts, sums and extremes."""
-    return tweets.agg(
+    return tweets.groupBy(*DELIVERY_KEY).agg(
         F.count(F.lit(1)).alias("tweet_count"),
         F.min("latitude").alias("min_latitude"),
         F.min("longitude").alias("min_longitude"),
@@ -95,7 +98,7 @@ SUMMARY_DISTINCT = {"user": "username", "country": "country_name", "place": "pla
 
 def distinct_values(tweets: DataFrame) -> DataFrame:
     """``(kind, value)`` of the users, countries, places and languages of a batch."""
-    parts = [tweets.select(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in SUMMARY_DISTINCT.items()]
+    parts = [tweets.select(*DELIVERY_KEY, F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in SUMMARY_DISTINCT.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -107,14 +110,13 @@ def place_winners(model: nb.NaiveBayesModel) -> Delta:
 
     def build(tweets: DataFrame) -> DataFrame:
         queries = tweets.select(
-            F.concat_ws("\u0000", "file_name", F.col("line_no").cast("string")).alias("query_id"),
-            "file_name",
-            "line_no",
+            F.concat_ws("\u0000", *(F.col(c).cast("string") for c in LINE_KEY)).alias("query_id"),
+            *LINE_KEY,
             F.col("tweet_text").alias("text"),
         )
-        keys = queries.select("query_id", "file_name", "line_no")
+        keys = queries.select("query_id", *LINE_KEY)
         wins = nb.classify(model, queries.select("query_id", "text"))
-        return wins.join(keys, "query_id").select("file_name", "line_no", "place_name", "log_score")
+        return wins.join(keys, "query_id").select(*LINE_KEY, "place_name", "log_score")
 
     return build
 

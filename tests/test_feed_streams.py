@@ -134,3 +134,22 @@ def test_late_lines_survive_restarts_and_repeats(spark, tmp_path):
     found = {(r.file_name, r.line_no, r.utc_time, r.delay_seconds) for r in fs.read_late_lines(spark, root).collect()}
     assert found == {("f", 0, now - day - 1, 86400.001), ("f", 1, now - day - 500, 86400.5)}
     assert fs.read_late_lines(spark, root).count() == 2
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 2, 0]])
+def test_the_earliest_delivery_counts_in_whatever_order_they_arrive(spark, tmp_path, order):
+    # Made-up deliveries of one file; the earliest comes in two parts.
+    early, later = datetime.datetime(2026, 1, 1), datetime.datetime(2026, 1, 9)
+    chile = GOOD.split("\t")
+    chile[1] = "Chile"
+    parts = [[("f", early, 0, GOOD)], [("f", early, 1, GOOD)], [("f", later, i, "\t".join(chile)) for i in range(5)]]
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    reports = {"country_counts": fs.country_counts, "summary_parts": fs.summary_parts, "distinct_values": fs.distinct_values}
+    for i in order:
+        spark.createDataFrame(parts[i], FEED_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        fs.run_feed_stream(spark, source, root, reports)
+    assert loaded_rows(spark, root) == [("f", 0), ("f", 1)]
+    total = fs.running_total(spark, root, "country_counts", ["country_name"], "tweet_count")
+    assert [r.tweet_count for r in total.collect()] == [2]
+    summary = fs.running_summary(spark, root).first()
+    assert (summary.tweet_count, summary.country_count) == (2, 1)

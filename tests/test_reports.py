@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotally.plans import activity, places, summary, words
+from geotally.sinks.tsv import read_tsv_report, write_tsv
+from geotally.sources.text_files import read_numbered_lines
 from tests import fixtures
 
 
@@ -128,3 +130,18 @@ def test_tweets_per_day_uses_utc_days(spark, tweets):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert again == rows
+
+
+def test_reports_keep_tabs_and_line_breaks(spark, tmp_path):
+    # Made-up values with every character that a tab-separated file needs for itself.
+    values = ["a\tb", "a\nb", "a\rb", "a\\b", "a\\tb", "\\\\t", "\\\t\\", "", "plain", "\\n\n"]
+    rows = spark.createDataFrame(list(enumerate(values)), "id long, text string")
+    write_tsv(rows, str(tmp_path / "out"), ["id"], escape=True)
+    found = read_tsv_report(spark, str(tmp_path / "out"), rows.schema, ["id"], escape=True)
+    assert [r.text for r in found.collect()] == values
+
+
+def test_only_a_line_feed_ends_a_text_line(spark, tmp_path):
+    (tmp_path / "lines.txt").write_bytes(b"a\rb\nc\r\n\nd")
+    found = read_numbered_lines(spark, str(tmp_path / "lines.txt")).collect()
+    assert sorted(map(tuple, found)) == [(0, "a\rb"), (1, "c\r"), (2, ""), (3, "d")]
