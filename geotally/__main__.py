@@ -9,6 +9,10 @@ text file can be classified against it:
     python -m geotally import_tweets /data/tweets --tweets tweets.tsv --stop-words stop_words.txt
     python -m geotally classify_text_file /data/tweets /out/places --texts texts.txt
 
+The eight standard reports can also be made from such files directly; the only folder is that of the reports:
+
+    python -m geotally reports_from_files /out/reports --tweets tweets.tsv --stop-words stop_words.txt
+
 The tables folder holds ``geo_tweets``, ``tweet_feed_lines``, ``stop_words``
 and ``query_texts`` as Parquet. The output folder must not exist.
 """
@@ -41,19 +45,24 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="geotally", description="Run a geotally job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
-    parser.add_argument("tables_dir", nargs="?", help="folder of the Parquet tables")
+    parser.add_argument("tables_dir", nargs="?", help="folder of the Parquet tables; reports_from_files: of the reports")
     parser.add_argument("output", nargs="?", help="folder for the TSV report; omitted: print the rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("--tweets", help="import_tweets: tab-separated tweet file or folder")
-    parser.add_argument("--stop-words", help="import_tweets: file with one stop word a line")
+    parser.add_argument("--tweets", help="import_tweets, reports_from_files: tab-separated tweet file or folder")
+    parser.add_argument("--stop-words", help="import_tweets, reports_from_files: file with one stop word a line")
     parser.add_argument("--skip-malformed", action="store_true", help="import_tweets: leave malformed lines out")
     parser.add_argument("--texts", help="classify_text_file: file with one text a line")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted([*registry, "import_tweets", "classify_text_file"])))
+        print("\n".join(sorted([*registry, "import_tweets", "classify_text_file", "reports_from_files"])))
         return 0
-    known = args.job in registry or args.job == "import_tweets" and args.tweets or args.job == "classify_text_file" and args.texts and args.output
+    known = (
+        args.job in registry
+        or args.job == "import_tweets" and args.tweets
+        or args.job == "classify_text_file" and args.texts and args.output
+        or args.job == "reports_from_files" and args.tweets and args.stop_words
+    )
     if not known or not args.tables_dir:
         parser.error("give a job from --list, a tables folder and the files that the job reads and writes")
     spark = configure(SparkSession.builder.appName(f"geotally-{args.job}")).getOrCreate()
@@ -64,6 +73,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "classify_text_file":
         text_files.classify_text_file(spark, args.tables_dir, args.texts, args.output)
         return 0
+    if args.job == "reports_from_files":
+        text_files.reports_from_files(spark, args.tweets, args.stop_words, args.tables_dir)
+        return 0
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
         write_tsv(result, args.output, single_file=False, escape=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators.sampling import bernoulli_sample as _bernoulli
 from geotally.operators.sampling import hash_sample
-from geotally.plans import activity, places, quality, summary, words
+from geotally.plans import activity, forecast, places, quality, summary, travel, words
 from geotally.session import new_output_dir
 from geotally.sinks.tsv import read_tsv_report, write_tsv
 from geotally.sources.tables import read_feed_lines, read_geo_tweets, read_stop_words, stop_word_list
@@ -178,6 +178,11 @@ def tweets_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.tweets_per_day(_tweets(spark, tables_dir))
 
 
+def activity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tweets expected of every country in each hour of the last full week, from the weeks before."""
+    return forecast.activity_forecast(_tweets(spark, tables_dir))
+
+
 def local_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(tweet_id, local_hour)`` once per tweet id; null without an offset."""
     return activity.local_hours(_tweets(spark, tables_dir))
@@ -267,6 +272,11 @@ def user_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.user_home_country(_tweets(spark, tables_dir))
 
 
+def city_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many accounts move from which city to which, and how long they take."""
+    return travel.city_flows(_tweets(spark, tables_dir))
+
+
 def stop_word_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stop-word list: distinct words with edge white space removed, case kept."""
     return _stop(spark, tables_dir)

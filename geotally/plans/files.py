@@ -10,14 +10,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geotally.operators import naive_bayes as nb
 from geotally.plans import activity, places, summary, words
 from geotally.plans.classifier import classify_place, fit_place_model, model_table, update_model
 from geotally.plans.feed import read_if_present
+from geotally.schema import TWEET_FIELDS
 from geotally.session import shared_dir
-from geotally.sinks.tsv import read_tsv_lines, unescaped, write_tsv
+from geotally.sinks.tables import stored
+from geotally.sinks.tsv import read_tsv_lines, read_tsv_report, unescaped, write_tsv
 from geotally.sources.text_files import read_query_file
+from geotally.sources.tsv import read_tweets_tsv
 
 
 def tsv_export(tweets: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
@@ -128,3 +132,33 @@ def report_suite(tweets: DataFrame, stop_words: DataFrame, root: str) -> DataFra
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def reports_from_files(spark: SparkSession, tweets_path: str, stop_words: DataFrame, root: str) -> DataFrame:
+    """The eight standard reports straight from a file, or folder of files, of tab-separated tweets.
+
+    Malformed lines are skipped. The files are parsed once, into a table in the
+    shared folder from which every report reads only its columns. Each report
+    is written as by :func:`report_suite`; returned are the values of all of
+    them, as :func:`measures` lays them out.
+    """
+    tweets = stored(read_tweets_tsv(spark, tweets_path, "drop").select(*TWEET_FIELDS), "parsed-tweets")
+    report_suite(tweets, stop_words, root)
+    result = None
+    for name, (build, _) in REPORTS.items():
+        report = read_tsv_report(spark, f"{root.rstrip('/')}/{name}", build(tweets, stop_words).schema, escape=True)
+        rows = measures(report, name)
+        result = rows if result is None else result.unionByName(rows)
+    return result
+
+
+def measures(report: DataFrame, name: str) -> DataFrame:
+    """``(report, item, metric, value)``: one row for each row and numeric column of a report.
+
+    ``item`` is the row's text columns in order, joined by a tab.
+    """
+    texts = [f.name for f in report.schema.fields if isinstance(f.dataType, T.StringType)]
+    numbers = [c for c in report.columns if c not in texts]
+    values = F.array(*(F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in numbers))
+    item = F.concat_ws("\t", *(F.coalesce(F.col(c), F.lit("")) for c in texts))
+    return report.select(F.lit(name).alias("report"), item.alias("item"), F.inline(values))

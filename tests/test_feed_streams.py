@@ -4,8 +4,10 @@ All feed lines and names are made up for the tests.
 """
 
 import datetime
+import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from geotally.functions.time import local_hour
@@ -153,3 +155,19 @@ def test_the_earliest_delivery_counts_in_whatever_order_they_arrive(spark, tmp_p
     assert [r.tweet_count for r in total.collect()] == [2]
     summary = fs.running_summary(spark, root).first()
     assert (summary.tweet_count, summary.country_count) == (2, 1)
+
+
+def test_reports_straight_from_files(spark, tmp_path):
+    # Made-up lines: the second has too few fields, the third a lone carriage return inside the text.
+    line = "1704067200000\tIreland\tIE\tcity\tDublin\ten\tcat\tCat\t0\t30\t{}\t53.25\t-6.25"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.tsv").write_bytes((line.format("rain") + "\nshort\tline\n").encode())
+    (tmp_path / "in" / "b.tsv").write_bytes((line.format("wet\rday") + "\n").encode())
+    stop, out = fixtures.stop_words(spark), str(tmp_path / "out")
+    found = {tuple(r)[:3]: r.value for r in files.reports_from_files(spark, str(tmp_path / "in"), stop, out).collect()}
+    assert found["tweets_per_country", "Ireland", "tweet_count"] == 2
+    assert found["peak_hour_per_country", "Ireland", "local_hour"] == 0
+    assert found["dataset_summary", "", "max_latitude"] == 53.25
+    assert set(os.listdir(out)) == set(files.REPORTS)
+    with pytest.raises(AnalysisException):
+        files.reports_from_files(spark, str(tmp_path / "in"), stop, out)
