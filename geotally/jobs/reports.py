@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators.sampling import bernoulli_sample as _bernoulli
 from geotally.operators.sampling import hash_sample
-from geotally.plans import activity, forecast, places, quality, summary, travel, words
+from geotally.plans import activity, forecast, places, quality, summary, topics, travel, words
 from geotally.session import new_output_dir
 from geotally.sinks.tsv import read_tsv_report, write_tsv
 from geotally.sources.tables import read_feed_lines, read_geo_tweets, read_stop_words, stop_word_list
@@ -267,6 +267,11 @@ def trending_words_per_country(spark: SparkSession, tables_dir: str) -> DataFram
     return words.trending_words_per_country(_tweets(spark, tables_dir), _stop(spark, tables_dir))
 
 
+def tweet_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic of every tweet with words of its own; the topics' typical words are stored too."""
+    return topics.tweet_topics(_tweets(spark, tables_dir), _stop(spark, tables_dir), new_output_dir(spark, "typical-words"))
+
+
 def user_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country each account tweets from most, with its share."""
     return places.user_home_country(_tweets(spark, tables_dir))
