@@ -38,6 +38,17 @@ def with_computed(
     return df.mapInArrow(run, T.StructType([*kept, *new.fields]))
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores before it as no column of ``df`` is called, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
 def smaller_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches of more than about ``size`` bytes by rows; nothing is copied."""
     for batch in batches:

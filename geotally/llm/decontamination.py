@@ -16,6 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotally.llm.columns import unused_names
 from geotally.llm.storage import stored
 
 GRAM = 5
@@ -130,6 +131,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the documents that share a window of words with a benchmark item."""
     hits = benchmark_hits(docs, benchmark, window).where("n_hit > 0")
-    same = F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.xxhash64("text") == F.col("_hit_text"))
+    hit_id, hit_text = unused_names(docs, "_hit_id", "_hit_text")
+    same = F.col("doc_id").eqNullSafe(F.col(hit_id)) & (F.xxhash64("text") == F.col(hit_text))
     # Both sides grow with the corpus, so they are shuffled at every size.
-    return docs.hint("merge").join(hits.select(F.col("doc_id").alias("_hit_id"), F.col("text_hash").alias("_hit_text")), same, "left_anti")
+    return docs.hint("merge").join(hits.select(F.col("doc_id").alias(hit_id), F.col("text_hash").alias(hit_text)), same, "left_anti")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.columns import BatchFunction, texts_of, with_computed
+from geotally.llm.columns import BatchFunction, texts_of, unused_names, with_computed
 from geotally.llm.storage import hashed_sample
 from geotally.llm.wordhash import chunks
 
@@ -216,5 +216,6 @@ def in_known_language(docs: DataFrame, net: ByteNetwork, least: float = 0.4) ->
     """
     if not len(net.languages):
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = with_language(docs, net, ("_language", "_likelihood"))
-    return judged.where((F.col("_language") != UNKNOWN) & (F.col("_likelihood") >= least)).select(*docs.columns)
+    language, likelihood = unused_names(docs, "_language", "_likelihood")
+    judged = with_language(docs, net, (language, likelihood))
+    return judged.where((F.col(language) != UNKNOWN) & (F.col(likelihood) >= least)).select(*docs.columns)

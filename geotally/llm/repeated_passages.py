@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.columns import texts_of, with_computed
+from geotally.llm.columns import texts_of, unused_names, with_computed
 from geotally.llm.packed import PACKED, deal, dealt, number_of_parts, parts
 from geotally.llm.storage import stored
 from geotally.llm.wordhash import RunHashes, anchors, chunks, mix, words_of
@@ -154,12 +154,15 @@ def _repeated_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield found.assign(count=np.int32(1))
 
 
-def _cut(length: int):
-    """The text without repeats: a cut word goes with the white space up to the next word."""
+def _cut(length: int, places: tuple[str, str]):
+    """The text without repeats: a cut word goes with the white space up to the next word.
+
+    ``places`` names the columns with the first windows of repeated runs and their numbers.
+    """
 
     def compute(batch: pa.RecordBatch) -> dict:
         kept, n_words, n_removed = [], [], []
-        starts, counts = (batch.column(c).to_pylist() for c in ("_starts", "_counts"))
+        starts, counts = (batch.column(c).to_pylist() for c in places)
         for first, texts in chunks(texts_of(batch)):
             words = words_of(texts)
             offsets = words.offsets()
@@ -201,14 +204,15 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     the same document and is cut alike.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    place, tag, starts, counts = unused_names(docs, "_place", "_tag", "_starts", "_counts")
     # Both joins below shuffle the texts by document; they share one shuffle.
     rows = docs.select(
         *names,
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_place"),
-        F.hash("text").alias("_tag"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias(place),
+        F.hash("text").alias(tag),
     )
     by_id = rows.hint("merge")
-    texts = rows.select(F.col("_place").alias("place"), F.col("_tag").alias("tag"), F.col("text").cast("binary").alias("text"))
+    texts = rows.select(F.col(place).alias("place"), F.col(tag).alias("tag"), F.col("text").cast("binary").alias("text"))
     n_parts = number_of_parts(docs)
     spans = stored(
         dealt(texts.mapInPandas(_stretches(length, n_parts), PACKED)).mapInPandas(_settle, f"{_SPANS}, state byte"), "stretches"
@@ -216,19 +220,19 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
 
     def by_document(found: DataFrame) -> DataFrame:
         grouped = found.groupBy("place", "tag")
-        return grouped.agg(F.collect_list("start").alias("_starts"), F.collect_list("count").alias("_counts")).select(
-            F.col("place").alias("_place"), F.col("tag").alias("_tag"), "_starts", "_counts"
+        return grouped.agg(F.collect_list("start").alias(starts), F.collect_list("count").alias(counts)).select(
+            F.col("place").alias(place), F.col("tag").alias(tag), starts, counts
         )
 
-    key = ["_place", "_tag"]
+    key = [place, tag]
     mixed = by_id.join(by_document(spans.where(F.col("state") == _MIXED)), key).select(
-        F.col("_place").alias("place"),
-        F.col("_tag").alias("tag"),
+        F.col(place).alias("place"),
+        F.col(tag).alias("tag"),
         F.col("text").cast("binary").alias("text"),
-        F.col("_starts").alias("starts"),
-        F.col("_counts").alias("counts"),
+        F.col(starts).alias("starts"),
+        F.col(counts).alias("counts"),
     )
     windows = dealt(mixed.mapInPandas(_windows(length, n_parts), PACKED)).mapInPandas(_repeated_windows, _SPANS)
     repeats = spans.where(F.col("state") == _REPEAT).drop("state").union(windows)
     marked = by_id.join(by_document(repeats), key, "left")
-    return with_computed(marked, _cut(length), "text string, n_words long, n_removed long", drop=[*key, "_starts", "_counts"])
+    return with_computed(marked, _cut(length, (starts, counts)), "text string, n_words long, n_removed long", drop=[*key, starts, counts])

@@ -98,6 +98,18 @@ def test_repeated_rows_and_ids_of_passages(spark):
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 0, 0), (1, 25, 0), (1, 25, 0), (2, 26, 25)]
 
 
+def test_columns_named_like_inner_ones_stay(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    names = ["_place", "_tag", "_STARTS", "_counts", "_hit_id", "_hit_text", "place", "tag"]
+    rows = spark.createDataFrame([(1, passage), (2, passage), (3, "else")], SCHEMA).select("*", *(F.lit(n).alias(n) for n in names))
+    cut = without_repeated_passages(rows, 20).orderBy("doc_id")
+    assert [r.n_removed for r in cut.collect()] == [0, 25, 0]
+    assert cut.select(*names).distinct().collect() == [tuple(names)]
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    clean = without_benchmark_passages(rows, items)
+    assert clean.columns == rows.columns and [tuple(r) for r in clean.collect()] == [(3, "else", *names)]
+
+
 def test_benchmark_hits_equal_brute_force(spark, docs):
     rows = docs.collect()
     items = [(1, rows[0].text), (2, rows[3].text[:90]), (2, rows[3].text[:90]), (30, "one"), (4, None), (5, "--"), (None, "a, b. c")]
