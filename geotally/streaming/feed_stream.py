@@ -107,6 +107,7 @@ def distinct_values(tweets: DataFrame) -> DataFrame:
 
 def place_winners(model: nb.NaiveBayesModel) -> Delta:
     """Winning places of each loaded tweet's text under a fitted model."""
+    table = nb.scoring_table(model)
 
     def build(tweets: DataFrame) -> DataFrame:
         queries = tweets.select(
@@ -115,7 +116,7 @@ def place_winners(model: nb.NaiveBayesModel) -> Delta:
             F.col("tweet_text").alias("text"),
         )
         keys = queries.select("query_id", *LINE_KEY)
-        wins = nb.classify(model, queries.select("query_id", "text"))
+        wins = nb.classify(table, queries.select("query_id", "text"))
         return wins.join(keys, "query_id").select(*LINE_KEY, "place_name", "log_score")
 
     return build

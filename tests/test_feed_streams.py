@@ -171,3 +171,14 @@ def test_reports_straight_from_files(spark, tmp_path):
     assert set(os.listdir(out)) == set(files.REPORTS)
     with pytest.raises(AnalysisException):
         files.reports_from_files(spark, str(tmp_path / "in"), stop, out)
+
+
+def test_the_model_is_laid_out_once_for_all_arrivals(spark, monkeypatch):
+    calls, lay_out = [], nb.scoring_table
+    monkeypatch.setattr(nb, "scoring_table", lambda model: calls.append(1) or lay_out(model))
+    winners = fs.place_winners(classifier.fit_place_model(fixtures.classifier_tweets(spark)))
+    line = "file_name string, received_at timestamp, line_no long, tweet_text string"
+    for text, place in (("fish", "A"), ("FISH fish", "A")):
+        arrived = spark.createDataFrame([("f", None, 0, text)], line)
+        assert [r.place_name for r in winners(arrived).collect()] == [place]
+    assert len(calls) == 1
