@@ -36,17 +36,17 @@ def coordinate_validation(tweets: DataFrame) -> DataFrame:
 def column_distinct_counts(tweets: DataFrame) -> DataFrame:
     """Distinct non-null values and null rows of every column, one row per column.
 
-    One aggregate over the table: Spark evaluates all distinct counts from a
-    single scan with an ``Expand``.
+    Each column is read and counted by itself, so a task holds the distinct
+    values of one column and never those of all together.
     """
-    aggs = []
+    result = None
     for name in tweets.columns:
-        aggs.append(F.count_distinct(F.col(name)).alias(f"d_{name}"))
-        aggs.append(F.count_if(F.col(name).isNull()).alias(f"n_{name}"))
-    entries = F.array(
-        *[
-            F.struct(F.lit(n).alias("column_name"), F.col(f"d_{n}").alias("distinct_count"), F.col(f"n_{n}").alias("null_count"))
-            for n in tweets.columns
-        ]
-    )
-    return tweets.agg(*aggs).select(F.inline(entries))
+        value = F.col(f"`{name}`")
+        values = tweets.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        counts = values.agg(
+            F.lit(name).alias("column_name"),
+            F.count("value").alias("distinct_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+        )
+        result = counts if result is None else result.unionByName(counts)
+    return result

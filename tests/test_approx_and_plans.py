@@ -9,7 +9,7 @@ import pytest
 
 from geotally.jobs import reports
 from geotally.operators.sampling import hash_sample
-from geotally.plans import activity, places, summary, words
+from geotally.plans import activity, places, quality, summary, words
 from tests.conftest import data_dir
 
 FOLDER = "sf0.01"
@@ -130,3 +130,10 @@ def test_one_peak_row_per_country(spark):
     peaks = activity.peak_hour_per_country(tweets)
     countries = activity.hourly_activity(tweets).select("country_name").distinct().count()
     assert peaks.count() == peaks.select("country_name").distinct().count() == countries
+
+
+def test_columns_are_counted_one_at_a_time(spark):
+    rows = spark.createDataFrame([("a", None), ("a", 1.0), ("", 2.0), (None, None)], "`a.b` string, c double")
+    found = quality.column_distinct_counts(rows)
+    assert "Expand" not in plan_text(found)
+    assert sorted(map(tuple, found.collect())) == [("a.b", 2, 1), ("c", 2, 2)]
