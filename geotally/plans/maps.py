@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.operators.cleaning import one_row_per_key, with_blank_strings
@@ -58,15 +58,24 @@ def tweet_hotspots(tweets: DataFrame, more_than: int = 10) -> DataFrame:
 def map_tiles(tweets: DataFrame, max_zoom: int = 12) -> DataFrame:
     """Tweets and accounts per tile of the square web map, at every zoom from 0 to ``max_zoom``.
 
-    Tweets are counted once, by account and finest tile; each coarser tile
-    is a shift of the finest one's numbers.
+    An account's finest tiles are put in the order in which the map is cut into
+    quarters: a coarser tile then is a run of neighbours, and the account is
+    new to it where the run begins. So accounts are counted at every zoom from
+    one row for each account and finest tile, and only tiles are laid out by zoom.
     """
     side, lat = 2**max_zoom, F.radians("latitude")
     across = F.floor((F.col("longitude") + 180) / 360 * side).alias("x")
     down = F.floor((1 - F.ln(F.tan(lat) + 1 / F.cos(lat)) / F.lit(3.141592653589793)) / 2 * side).alias("y")
     located = _located(tweets.select("tweet_id", "username", "latitude", "longitude"), 85.0511)
     finest = located.groupBy("username", across, down).agg(F.count(F.lit(1)).alias("tweets"))
-    zooms = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+
+    # Two bits for each cut: which half across and which half down.
+    cuts = [f"shiftleft(shiftright(x, {i}) & 1, {2 * i + 1}) | shiftleft(shiftright(y, {i}) & 1, {2 * i})" for i in range(max_zoom)]
+    quarters = finest.withColumn("quarters", F.expr(" | ".join(cuts) or "0L"))
+    before = F.lag("quarters").over(Window.partitionBy("username").orderBy("quarters"))
+    steps = quarters.withColumn("changed", F.when(before.isNotNull(), F.col("quarters").bitwiseXOR(before)))
+    new = [F.count_if(F.col("changed").isNull() | (F.shiftright("changed", 2 * (max_zoom - z)) != 0)) for z in range(max_zoom + 1)]
+    tiles = steps.groupBy("x", "y").agg(F.sum("tweets").alias("tweets"), F.array(*new).alias("new"))
+    zooms = tiles.select("x", "y", "tweets", F.posexplode("new").alias("zoom", "users"))
     tile = [F.expr(f"shiftright({c}, {max_zoom} - zoom)").alias(f"tile_{c}") for c in ("x", "y")]
-    per_user = zooms.groupBy("zoom", *tile, "username").agg(F.sum("tweets").alias("tweets"))
-    return per_user.groupBy("zoom", "tile_x", "tile_y").agg(F.sum("tweets").alias("tweet_count"), F.count(F.lit(1)).alias("user_count"))
+    return zooms.groupBy("zoom", *tile).agg(F.sum("tweets").alias("tweet_count"), F.sum("users").alias("user_count"))

@@ -7,7 +7,7 @@ import pytest
 
 from geotally.operators.graphs import connected_parts
 from geotally.operators.nearest import nearest_place
-from geotally.plans.maps import tweet_hotspots
+from geotally.plans.maps import map_tiles, tweet_hotspots
 
 
 def kilometres(a, b):
@@ -51,3 +51,22 @@ def test_hotspots_reach_across_the_date_line(spark):
     tweets = spark.createDataFrame([*rows, *rows[:5], (9999, None, 3.0)], "tweet_id long, latitude double, longitude double")
     assert sorted(map(tuple, tweet_hotspots(tweets).collect())) == [(-450, 0, 1, 11), (100, -1800, 3, 44)]
     assert tweet_hotspots(tweets.limit(3)).count() == 0
+
+
+def test_tiles_count_accounts_once_at_every_zoom(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice("abc"), rng.choice([-60.0, 10.0, 10.5, 80.0]), rng.choice([-180.0, 0.1, 0.2, 90.0])) for i in range(40)]
+    tweets = spark.createDataFrame(rows, "tweet_id long, username string, latitude double, longitude double")
+    finest, tiles = 5, {}
+    for _, user, lat, lon in rows:
+        f = math.radians(lat)
+        for zoom in range(finest + 1):
+            x = math.floor((lon + 180) / 360 * 2**zoom)
+            y = math.floor((1 - math.log(math.tan(f) + 1 / math.cos(f)) / math.pi) / 2 * 2**zoom)
+            tiles.setdefault((zoom, x, y), []).append(user)
+    found = map_tiles(tweets, finest)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == {t: (len(u), len(set(u))) for t, u in tiles.items()}
+    # Accounts are not laid out once for every zoom.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "username" not in plan[: plan.index("Generate")]
+    assert "username" not in plan[plan.index("Generate") :].split("\n")[1]
