@@ -87,17 +87,30 @@ def _features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
     return np.stack([mix(c * _U(8) + _U(i)) % _U(ROWS) for i, c in enumerate(contexts)]).astype(np.int64)
 
 
-def _class_probabilities(model: ClassModel, rows: np.ndarray) -> np.ndarray:
+def _class_scores(model: ClassModel, rows: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the classes' probabilities but for a term that all classes share; the largest is 0."""
     scores = model.weights[rows[0]]
     for row in rows[1:]:
         scores += model.weights.take(row, axis=0)
     scores += model.bias
     scores -= scores.max(axis=1, keepdims=True)
+    return scores
+
+
+def _class_probabilities(model: ClassModel, rows: np.ndarray) -> np.ndarray:
+    scores = _class_scores(model, rows)
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=1, keepdims=True)
     return scores
 
 
+def _log_probabilities(model: ClassModel, rows: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token's own class, however unlikely it is."""
+    scores = _class_scores(model, rows)
+    chosen = scores[np.arange(len(own)), own].astype(np.float64)
+    return (chosen - np.log(np.exp(scores, out=scores).sum(axis=1))) / np.log(10)
+
+
 def _learn(model: ClassModel, squares: np.ndarray, tokens: Tokens) -> None:
     """Gradient steps over some texts; a row's rate falls with its squared gradients so far (AdaGrad)."""
     classes = model.classes(tokens)
@@ -236,11 +249,11 @@ def _score(model: ClassModel, n_parts: int, total: int, kinds: int, class_sizes:
             chosen = np.empty(len(classes))
             for low in range(0, len(classes), STEP_TOKENS):
                 own = classes[low : low + STEP_TOKENS]
-                chosen[low : low + STEP_TOKENS] = _class_probabilities(model, rows[:, low : low + STEP_TOKENS])[np.arange(len(own)), own]
+                chosen[low : low + STEP_TOKENS] = _log_probabilities(model, rows[:, low : low + STEP_TOKENS], own)
             within = np.where(classes < TOP, 1, (count + 0.5) / (class_sizes[classes] + 0.5 * (class_kinds[classes] + 1)))
             base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
             n = int(tokens.doc[-1]) + 1
-            for row, values in zip(columns, (None, count > 0, base, np.log10(np.maximum(chosen, 1e-30) * within))):
+            for row, values in zip(columns, (None, count > 0, base, chosen + np.log10(within))):
                 row[first : first + n] = np.bincount(tokens.doc, values, n)
         sizes, known, base, own = columns
         return pd.DataFrame(

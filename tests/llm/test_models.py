@@ -16,7 +16,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from geotally.llm.language import fit_language_model, in_known_language, with_language
-from geotally.llm.language_model import language_model_scores
+from geotally.llm.language_model import CLASSES, ClassModel, _log_probabilities, language_model_scores
 from geotally.llm.licences import TemplateAutomaton, licence_texts, with_licences
 from geotally.llm.pieces import PieceModel, with_piece_ids
 from geotally.llm.quality import LineModel, N_FEATURES, _chain, fit_quality_model, with_quality
@@ -179,6 +179,14 @@ def test_language_model_counts_and_held_out_texts(labelled, docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_very_unlikely_words_keep_their_own_scores():
+    weights = np.zeros((1, CLASSES), np.float32)
+    weights[0, 1:3] = -100, -200
+    model = ClassModel(np.zeros(0, np.uint64), weights, np.zeros(CLASSES, np.float32))
+    found = _log_probabilities(model, np.zeros((1, 3), np.int64), np.array([0, 1, 2]))
+    assert found == pytest.approx((np.array([0, -100, -200]) - np.log(CLASSES - 2)) / np.log(10), rel=1e-5)
+
+
 def test_languages_of_held_out_texts(labelled, docs):
     net = fit_language_model(labelled.where("doc_id % 4 > 0"))
     rows = with_language(labelled.where("doc_id % 4 = 0"), net).collect()
