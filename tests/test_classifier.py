@@ -87,6 +87,20 @@ def test_updated_model_equals_a_fresh_fit(spark, training):
     )
 
 
+def test_models_of_all_folds_equal_one_fit_each(spark, training):
+    def laid_out(table):
+        return sorted(
+            (r.label, r.tweet_count, round(r.log_prior, 9), sorted(zip(r.words, r.counts))) for r in table.collect()
+        )
+
+    rows = training.withColumn("fold", F.col("tweet_id") % 3)
+    table = nb.fold_scoring_table(rows, 3)
+    for fold in range(3):
+        alone = nb.scoring_table(nb.fit(rows.where(F.col("fold") != fold)))
+        model = F.xxhash64(F.lit(0), F.lit(fold).cast("long"))
+        assert laid_out(table.rows.where(F.col("model") == model)) == laid_out(alone.rows)
+
+
 def test_kfold_equals_one_fit_per_fold(spark):
     tweets = fixtures.tweets(spark).unionByName(fixtures.classifier_tweets(spark).withColumn("tweet_id", F.col("tweet_id") + 7))
     got = {r.fold: (r.test_count, r.correct_count) for r in classifier.classifier_kfold_accuracy(tweets, folds=3).collect()}
