@@ -44,6 +44,14 @@ def test_word_counts_count_tweets_not_occurrences(training):
     assert rows[("C", "")] == 1
 
 
+def test_words_no_query_has_are_dropped_before_the_shuffle(spark, training):
+    words = nb.vocabulary(fixtures.queries(spark, ["red fish", "zzz "]))
+    counts = nb.fit(training, vocabulary=words).word_counts
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("BroadcastHashJoin") < plan.index("Generate")
+    assert {r.word for r in counts.collect()} == {"red", "fish", ""}
+
+
 @pytest.mark.parametrize("mode,column", [("skip", 1), ("strict", 2)])
 def test_winners_scored_one_query_at_a_time(spark, training, mode, column):
     for case in CASES:
