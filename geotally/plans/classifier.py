@@ -67,7 +67,8 @@ def holdout_split(tweets: DataFrame, modulus: int = HOLDOUT_MODULUS) -> tuple[Da
     """``(training rows, held-out queries)``: ids divisible by ``modulus`` are held out.
 
     Held-out tweets are taken once per id and become queries
-    ``(query_id, text, place_name)``; training keeps every other row.
+    ``(query_id, text, true_place)``; training keeps every other row. The queries
+    are stored, as classifying reads them several times.
     """
     held = F.pmod(F.col("tweet_id"), F.lit(modulus)) == 0
     training = tweets.where(~held)
@@ -76,7 +77,7 @@ def holdout_split(tweets: DataFrame, modulus: int = HOLDOUT_MODULUS) -> tuple[Da
         F.col("tweet_text").alias("text"),
         F.coalesce(F.col("place_name"), F.lit("")).alias("true_place"),
     )
-    return training, queries
+    return training, stored(queries, "held-out-queries")
 
 
 def classify_batch(tweets: DataFrame) -> DataFrame:
