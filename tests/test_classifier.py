@@ -95,12 +95,31 @@ def test_updated_model_equals_a_fresh_fit(spark, training):
     )
 
 
-def test_models_of_all_folds_equal_one_fit_each(spark, training):
-    def laid_out(table):
-        return sorted(
-            (r.label, r.tweet_count, round(r.log_prior, 9), sorted(zip(r.words, r.counts))) for r in table.collect()
-        )
+def laid_out(table):
+    return sorted((r.label, r.tweet_count, round(r.log_prior, 9), sorted(zip(r.words, r.counts))) for r in table.collect())
+
+
+@pytest.mark.parametrize("tweets_per_part,at_once", [(100_000, 4_000_000), (3, 2)])
+def test_a_model_fitted_to_score_equals_a_fit_laid_out(spark, training, monkeypatch, tweets_per_part, at_once):
+    monkeypatch.setattr(nb, "TWEETS_PER_PART", tweets_per_part)
+    monkeypatch.setattr(nb, "WORDS_AT_ONCE", at_once)
+    found, expected = nb.fit_scoring_table(training), nb.scoring_table(nb.fit(training))
+    assert found.sizes == expected.sizes
+
+    def words(table):
+        return sorted((label, n, prior, *pair) for label, n, prior, pairs in laid_out(table.rows) for pair in pairs)
+
+    assert words(found) == words(expected)
 
+
+def test_fitting_to_score_shuffles_no_row_for_a_single_word(spark, training, monkeypatch):
+    plans, store = [], nb.stored
+    monkeypatch.setattr(nb, "stored", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or store(df, name))
+    classifier.classify_place(training, fixtures.queries(spark, ["red fish"]))
+    assert plans and not any("Generate" in plan for plan in plans)
+
+
+def test_models_of_all_folds_equal_one_fit_each(spark, training):
     rows = training.withColumn("fold", F.col("tweet_id") % 3)
     table = nb.fold_scoring_table(rows, 3)
     for fold in range(3):
